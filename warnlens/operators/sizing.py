@@ -1,0 +1,25 @@
+"""Size checks before a broadcast.
+
+A side is hinted for a broadcast hash join only after counting its rows
+against a limit; above the limit the hint is left off and the planner (with
+AQE's runtime statistics) picks a shuffle join instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """df with a broadcast hint when it has at most max_rows rows, else df as is."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def require_at_most(df: DataFrame, max_rows: int, what: str) -> int:
+    """Row count of a model-sized table that is shipped to every task; fail beyond max_rows."""
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; too large to share with every task")
+    return n
