@@ -12,6 +12,9 @@ EDGE_WHITESPACE = " \t\r\n"
 # the pieces between runs of these.
 SPLIT_WHITESPACE = r"[\s\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 
+# A maximal run of letters, digits and underscore made only of 2+ letters a-z.
+WORD_RUN_OF_ASCII_LETTERS = r"(?<![\p{L}\p{N}_])[a-z]{2,}(?![\p{L}\p{N}_])"
+
 # Words that negate a lexicon word among the three words before it.
 NEGATORS = ["not", "no", "never", "nothing", "without", "nor"]
 
@@ -38,9 +41,8 @@ def clean_for_keywords(c: Column) -> Column:
 
 
 def word_tokens(c: Column) -> Column:
-    """Lower-cased runs of letters, digits and underscore made only of 2+ letters a-z."""
-    runs = F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"[\p{L}\p{N}_]+"), 0)
-    return F.filter(runs, lambda x: x.rlike("^[a-z]{2,}$"))
+    """Lower-cased maximal runs of letters, digits and underscore that consist of 2+ letters a-z."""
+    return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(WORD_RUN_OF_ASCII_LETTERS), 0)
 
 
 def lexicon_words(c: Column) -> Column:

@@ -25,10 +25,15 @@ def is_all_zero(v: Column) -> Column:
     return F.forall(v, lambda x: x == 0)
 
 
+def repeated(value: Column, times: Column) -> Column:
+    """value repeated times: evaluated once, so a lambda over it never recomputes value per element."""
+    return F.array_repeat(value, times)
+
+
 def unit(v: Column) -> Column:
     """v / |v|; a zero vector stays zero."""
-    n = norm(v)
-    return F.transform(v, lambda x: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
+    return F.transform(repeated(norm(v), F.size(v)),
+                       lambda n, i: F.when(n > 0, F.get(v, i).cast("double") / n).otherwise(F.lit(0.0)))
 
 
 def cosine(e: Column, c: Column, c_norm: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warnlens.functions.numeric import round_even
-from warnlens.functions.vectors import NORM_FLOOR, dot, norm
+from warnlens.functions.vectors import NORM_FLOOR, dot, norm, repeated
 from warnlens.operators.sizing import require_at_most
 
 OUTLIER = -1
@@ -47,8 +47,8 @@ class Centroids:
         vecs = F.lit(self.vectors)
         norms = F.lit(self.norms)
         ids = F.lit(self.topic_ids)
-        return F.transform(vecs, lambda c, i: F.struct(
-            (dot(emb, c) / (e_norm * F.nullif(F.get(norms, i), F.lit(0.0)))).alias("sim"),
+        return F.transform(repeated(e_norm, F.lit(len(self.topic_ids))), lambda en, i: F.struct(
+            (dot(emb, F.get(vecs, i)) / (en * F.nullif(F.get(norms, i), F.lit(0.0)))).alias("sim"),
             (-F.get(ids, i)).alias("neg_id"),
             i.alias("idx")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from warnlens.functions.numeric import round_even
 from warnlens.functions.text import EDGE_WHITESPACE, is_negator, lexicon_words
+from warnlens.functions.vectors import repeated
 from warnlens.operators.sizing import broadcast_if_small
 
 NEGATION_FACTOR = -0.74
@@ -46,24 +47,24 @@ def sentiment_class(score: Column) -> Column:
 
 def scored_words(df: DataFrame, key: str, text_col: str) -> DataFrame:
     """(key, pos, word, negated, factor) for every word of every text; texts without words give one null word."""
-    words = lexicon_words(F.col(text_col))
-    with_words = df.select(F.col(key), words.alias("_w"))
-    but_pos = F.array_position(F.col("_w"), "but")
-    flagged = F.transform(
+    with_words = df.select(F.col(key), lexicon_words(F.col(text_col)).alias("_w"))
+    n = F.size(F.col("_w"))
+    negated = F.transform(
         F.col("_w"),
-        lambda w, i: F.struct(
-            w.alias("word"),
-            i.alias("pos"),
-            F.exists(F.slice(F.col("_w"), F.greatest(i - (NEGATION_WINDOW - 1), F.lit(1)),
-                             i - F.greatest(i - NEGATION_WINDOW, F.lit(0))),
-                     is_negator).alias("negated"),
-            F.when(but_pos == 0, F.lit(1.0))
-             .when(i + 1 < but_pos, F.lit(BEFORE_BUT_FACTOR))
-             .when(i + 1 > but_pos, F.lit(AFTER_BUT_FACTOR))
-             .otherwise(F.lit(1.0)).alias("factor"),
-        ))
-    return (with_words.select(F.col(key), F.explode_outer(flagged).alias("_x"))
-                      .select(key, "_x.word", "_x.pos", "_x.negated", "_x.factor"))
+        lambda w, i: F.exists(F.slice(F.col("_w"), F.greatest(i - (NEGATION_WINDOW - 1), F.lit(1)),
+                                      i - F.greatest(i - NEGATION_WINDOW, F.lit(0))), is_negator))
+    factor = F.transform(
+        repeated(F.array_position(F.col("_w"), "but"), n),
+        lambda b, i: F.when(b == 0, F.lit(1.0))
+                      .when(i + 1 < b, F.lit(BEFORE_BUT_FACTOR))
+                      .when(i + 1 > b, F.lit(AFTER_BUT_FACTOR))
+                      .otherwise(F.lit(1.0)))
+    flagged = F.arrays_zip(F.col("_w").alias("word"), F.sequence(F.lit(0), n - 1).alias("pos"),
+                           negated.alias("negated"), factor.alias("factor"))
+    words = F.when(n > 0, flagged)
+    return (with_words.select(F.col(key), F.explode_outer(words).alias("_x"))
+                      .select(key, F.col("_x.word").alias("word"), F.col("_x.pos").alias("pos"),
+                              F.col("_x.negated").alias("negated"), F.col("_x.factor").alias("factor")))
 
 
 def lexicon_scores(df: DataFrame, lexicon: DataFrame, key: str, text_col: str = "warning_signal_comment") -> DataFrame:
