@@ -141,3 +141,18 @@ def with_sentiment_columns(df: DataFrame, lexicon: dict[str, float],
     """Add sentiment_score and sentiment with per-row expressions."""
     scored = df.withColumn("sentiment_score", sentiment_score_column(F.col(text_col), lexicon))
     return scored.withColumn("sentiment", sentiment_class(F.col("sentiment_score")))
+
+
+# Reference SQL for merge_lexicon over a view named sentiment_lexicon.
+MERGE_LEXICON_SQL = """
+WITH cleaned AS (
+    SELECT lower(trim(token, ' ' || chr(9) || chr(13) || chr(10))) AS token, valence, source, updated_at
+    FROM sentiment_lexicon
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY token
+                                 ORDER BY source = 'domain' DESC, updated_at DESC, valence ASC) AS rn
+    FROM cleaned
+)
+SELECT token, valence, source FROM ranked WHERE rn = 1
+"""

@@ -106,3 +106,10 @@ def tfidf_weights(tf: DataFrame, vocabulary: DataFrame, n_docs, key: str = "comm
     raw = joined.select(key, "term", ((F.lit(1.0) + F.log(F.col("tf"))) * idf(F.col("df"), n)).alias("_w"))
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     return raw.join(norms, key).select(key, "term", (F.col("_w") / F.col("_norm")).alias("weight"))
+
+
+# Reference SQL for stop_word_union with both lists, over a view named stop_words.
+STOP_WORD_UNION_SQL = """
+SELECT word, bool_or(list_name = 'english') AS in_english, bool_or(list_name = 'domain') AS in_domain
+FROM stop_words WHERE list_name IN ('english', 'domain') GROUP BY word
+"""

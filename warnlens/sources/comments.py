@@ -110,3 +110,26 @@ def restated_months(log: DataFrame, since: str = "2025-07-01 00:00:00") -> DataF
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.count_distinct("comment_id").alias("comments"),
                        F.max(lag).cast("int").alias("max_lag_days")))
+
+
+# Reference SQL for version_audit over a view named signal_comments, used to check the Spark plan.
+COMMENT_VERSIONS_SQL = """
+WITH per_id AS (
+    SELECT comment_id, count(*) AS rows, count(DISTINCT logged_at) AS versions,
+           min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+    FROM signal_comments GROUP BY comment_id
+),
+first_row AS (
+    SELECT DISTINCT s.comment_id, s.warning_signal_comment, s.pd_grade_before, s.pd_grade_after
+    FROM signal_comments s JOIN per_id p ON s.comment_id = p.comment_id AND s.logged_at = p.first_logged_at
+),
+last_row AS (
+    SELECT DISTINCT s.comment_id, s.warning_signal_comment, s.pd_grade_before, s.pd_grade_after
+    FROM signal_comments s JOIN per_id p ON s.comment_id = p.comment_id AND s.logged_at = p.last_logged_at
+)
+SELECT p.comment_id, p.rows, p.versions, p.first_logged_at, p.last_logged_at,
+       NOT (f.warning_signal_comment IS NOT DISTINCT FROM l.warning_signal_comment
+            AND f.pd_grade_before IS NOT DISTINCT FROM l.pd_grade_before
+            AND f.pd_grade_after IS NOT DISTINCT FROM l.pd_grade_after) AS changed
+FROM per_id p JOIN first_row f ON p.comment_id = f.comment_id JOIN last_row l ON p.comment_id = l.comment_id
+"""
