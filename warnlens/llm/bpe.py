@@ -59,8 +59,8 @@ class Vocabulary:
         letters = byte_letters()
         self.inner = [self.ids[x] for x in letters]
         self.last = [self.ids[x + end] for x in letters]
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b])
-                       for rank, (a, b) in enumerate(model["merges"])}
+        self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.joined = [self.ids[a + b] for a, b in model["merges"]]
         split = next(p["pattern"]["Regex"] for p in rules["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_pieces = regex.compile(split).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
@@ -72,19 +72,23 @@ class Vocabulary:
                 yield self.special[part]
             else:
                 # Lower case letter by letter: a capital sigma at a word's end is treated like any other.
-                lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                whole = part if part.isascii() else unicodedata.normalize("NFC", part)
+                lower = whole.replace("Σ", "σ").lower()
                 yield from (x.encode() for x in self.find_pieces(lower))
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of a piece: join the pair of lowest rank, leftmost first, until none can be joined."""
         ids = [self.inner[b] for b in piece[:-1]] + [self.last[piece[-1]]]
-        merges = self.merges
-        while len(ids) > 1:
-            best = min(((merges[p], i) for i, p in enumerate(zip(ids, ids[1:])) if p in merges), default=None)
-            if best is None:
-                break
-            (_, joined), i = best
-            ids[i:i + 2] = [joined]
+        rank_of, none = self.ranks.get, len(self.joined)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i:i + 2] = [self.joined[best]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
         return tuple(ids)
 
 

@@ -51,6 +51,7 @@ LETTERS = np.random.default_rng(2024).integers(1, 1 << 63, 256).astype(np.uint64
 LOWER_LETTERS = LETTERS[list(bytes(range(256)).lower())]
 #: Bytes of text hashed at once, which bounds the memory that a very long text takes.
 PIECE = 1 << 20
+ROWS = 2000
 
 
 @lru_cache(4)
@@ -132,10 +133,10 @@ def lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def per_batch(f: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator], Iterator]:
-    """A function for mapInArrow that treats each batch on its own."""
+    """A function for mapInArrow that treats a few rows at a time, which bounds the memory that long texts take."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (f(b) for b in batches if b.num_rows)
+        return (f(b.slice(i, ROWS)) for b in batches for i in range(0, b.num_rows, ROWS))
 
     return run
 

@@ -41,14 +41,13 @@ WINDOWS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 BYTES_AT_ONCE = 1 << 20
 
 PUNCTUATION = string.punctuation.encode()
-LOWER = bytes(range(256)).lower()
 LANES = np.uint64(0x0101010101010101)
 BLOCKS = [np.uint64(16 * i) for i in range(RADIUS + 1)]
 
 
 def plain(text: str | None) -> bytes:
     """The text in lower case without ASCII punctuation."""
-    return (text or "").encode().translate(LOWER, PUNCTUATION)
+    return (text or "").lower().encode().translate(None, PUNCTUATION)
 
 
 def step(window: int) -> int:
