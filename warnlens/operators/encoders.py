@@ -7,21 +7,15 @@ with a ridge-regression matrix fitted on comments that have both a projection
 and a usable cached vector; the normal equations come from one distributed
 Gramian pass (``RowMatrix``), so fitting scales with the comments and only a
 (k + d) x (k + d) matrix reaches the driver.
-``pandas_encoder`` wraps any pretrained encoder as an iterator pandas UDF,
-loaded once per Python worker and fed in batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from warnlens.functions.text import sha256_hex
 from warnlens.functions.vectors import dot
@@ -61,40 +55,3 @@ def cached_vectors(texts: DataFrame, cache: DataFrame, backend: str, key: str,
                  .agg(F.max_by(F.col("embedding"), F.struct(F.col("embedded_at"), -F.col("comment_id")))
                       .alias("embedding")))
     return hashed.join(best, "text_sha256").select(key, "embedding")
-
-
-def pandas_encoder(encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]], dim: int,
-                   batch_size: int = 64):
-    """Iterator pandas UDF text -> array<float>; the factory runs once per Python worker."""
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder_factory()
-        for texts in batches:
-            values = texts.fillna("").tolist()
-            out = []
-            for start in range(0, len(values), batch_size):
-                vecs = np.asarray(model(values[start:start + batch_size]), dtype=np.float32).reshape(-1, dim)
-                out.extend(list(v) for v in vecs)
-            yield pd.Series(out)
-
-    return encode
-
-
-def hashing_encoder_factory(dim: int = 32, seed: int = 42):
-    """A small deterministic encoder (signed feature hashing of lower-cased words), for tests and demos."""
-
-    def factory():
-        import zlib
-
-        def encode(texts: list[str]) -> np.ndarray:
-            out = np.zeros((len(texts), dim), dtype=np.float32)
-            for r, text in enumerate(texts):
-                for word in text.lower().split():
-                    h = zlib.crc32(f"{seed}:{word}".encode())
-                    out[r, h % dim] += 1.0 if (h >> 16) & 1 else -1.0
-            return out
-
-        return encode
-
-    return factory

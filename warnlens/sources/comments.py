@@ -58,7 +58,8 @@ QUARANTINE_COLUMNS = ["comment_id", "pd_id", "logged_at", "warning_signal_commen
 
 
 def quarantined_rows(tagged: DataFrame) -> DataFrame:
-    return tagged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Rejected current versions as stored, with the reason."""
+    return tagged.filter(F.col("reason").isNotNull()).select(*COMMENT_COLUMNS, "reason")
 
 
 def validated_comments(log: DataFrame) -> DataFrame:

@@ -87,6 +87,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def delivered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with the schema of its own files, to see which columns were delivered."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     schema = SCHEMAS.get(name)
