@@ -58,6 +58,20 @@ class Centroids:
         return F.struct((-best["neg_id"]).alias("topic_id"), best["sim"].alias("similarity"),
                         best["idx"].alias("idx"))
 
+    def direct_limits(self) -> list[float]:
+        """Per topic the least cosine of a direct member: that of half the angle to the nearest other centroid.
+
+        Within it no other centroid can be nearer, so a vector is a direct member of one topic or of none.
+        """
+        units = [[x / n for x in v] if n else v for v, n in zip(self.vectors, self.norms, strict=True)]
+        nearest = [max((sum(x * y for x, y in zip(a, b, strict=True)) for j, b in enumerate(units) if j != i),
+                       default=-1.0) for i, a in enumerate(units)]
+        return [math.sqrt(min(max((1 + c) / 2, 0.0), 1.0)) for c in nearest]
+
+    def is_direct(self, best: Column) -> Column:
+        """Whether a ``nearest`` result lies within its topic's direct limit."""
+        return F.coalesce(best["similarity"] >= F.get(F.lit(self.direct_limits()), best["idx"]), F.lit(False))
+
     def label_at(self, idx: Column) -> Column:
         return F.get(F.lit(self.labels), idx)
 

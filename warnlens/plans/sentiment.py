@@ -26,7 +26,9 @@ def comment_sentiment_stage(spark: SparkSession, data_dir: str, out: str | None
     """Write the sentiment stage table (one row per comment) and return it as written."""
     out = out or work_dir(spark, "sentiment_stage")
     inputs.sentiment(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    written = spark.read.parquet(out)
+    sentiment_class_counts(written).write.mode("overwrite").parquet(f"{out}_class_counts")
+    return written
 
 
 def sentiment_class_counts(stage: DataFrame) -> DataFrame:
@@ -60,13 +62,18 @@ def export_scored_csv(spark: SparkSession, data_dir: str, out: str | None = None
     return read_csv(spark, out, EXPORT_SCHEMA)
 
 
-def lexicon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts of lexicon sentiment against the consensus human label."""
+def lexicon_label_agreement(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Confusion counts of lexicon sentiment against the consensus human label; overall accuracy is written beside."""
     from warnlens.operators.labels import label_consensus
 
     consensus = label_consensus(read_table(spark, data_dir, "sentiment_labels"))
     joined = consensus.select("comment_id", "label").join(inputs.sentiment(spark, data_dir), "comment_id")
-    return joined.groupBy("label", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    out = out or work_dir(spark, "lexicon_agreement")
+    joined.groupBy("label", "sentiment").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+        f"{out}/confusion")
+    confusion = spark.read.parquet(f"{out}/confusion")
+    lexicon_accuracy(confusion).write.mode("overwrite").parquet(f"{out}/accuracy")
+    return confusion
 
 
 def lexicon_accuracy(confusion: DataFrame) -> DataFrame:

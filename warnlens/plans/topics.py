@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from warnlens.operators import assignment as asg
 from warnlens.operators import migration as mig
+from warnlens.operators.scoring import REVIEW_THRESHOLD
 from warnlens.plans import inputs
 from warnlens.sources.bundle import load_bundle
 from warnlens.sources.tables import read_table
 
-REVIEW_THRESHOLD = 0.15
 DISPLAY_KEYWORDS = 8
 
 
