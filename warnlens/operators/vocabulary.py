@@ -10,7 +10,7 @@ partial step pre-combines frequent terms in every task.
 from __future__ import annotations
 
 from pyspark.ml.feature import NGram, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warnlens.functions.text import clean_for_keywords, word_tokens
@@ -104,8 +104,8 @@ def tfidf_weights(tf: DataFrame, vocabulary: DataFrame, n_docs, key: str = "comm
     n = n_docs if not isinstance(n_docs, (int, float)) else F.lit(n_docs)
     joined = tf.join(vocabulary.select("term", "df"), "term", "inner")
     raw = joined.select(key, "term", ((F.lit(1.0) + F.log(F.col("tf"))) * idf(F.col("df"), n)).alias("_w"))
-    norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    return raw.join(norms, key).select(key, "term", (F.col("_w") / F.col("_norm")).alias("weight"))
+    length = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(key)))
+    return raw.select(key, "term", (F.col("_w") / length).alias("weight"))
 
 
 # Reference SQL for stop_word_union with both lists, over a view named stop_words.

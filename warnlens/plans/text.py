@@ -66,11 +66,16 @@ def keyword_terms(spark: SparkSession, data_dir: str, validated: DataFrame) -> D
 
 def topic_keyword_weights(spark: SparkSession, data_dir: str, assigned: DataFrame,
                           validated: DataFrame) -> DataFrame:
-    """Class-based TF-IDF of an assignment (comment_id, topic_id) over the validated comments' text."""
+    """Class-based TF-IDF of an assignment (comment_id, topic_id) over the validated comments' text.
+
+    The counts per topic and term are written once; all weights derive from them.
+    """
     terms = keyword_terms(spark, data_dir, validated)
     rows = assigned.select("comment_id", "topic_id").join(terms, "comment_id")
     classes = assigned.select("topic_id").distinct()
-    return kw.ctfidf(kw.class_term_counts(rows), classes)
+    counts = work_dir(spark, "class_term_counts")
+    kw.class_term_counts(rows).write.parquet(counts)
+    return kw.ctfidf(spark.read.parquet(counts), classes)
 
 
 def frozen_keyword_weights(spark: SparkSession, data_dir: str, bundle_id: int = inputs.DEFAULT_BUNDLE):
