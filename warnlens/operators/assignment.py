@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from warnlens.functions.numeric import round_even
 from warnlens.functions.vectors import NORM_FLOOR, dot, norm, repeated
-from warnlens.operators.sizing import require_at_most
 
 OUTLIER = -1
-MAX_CENTROIDS = 4096
 
 
 class Centroids:
@@ -37,7 +35,6 @@ class Centroids:
 
     @classmethod
     def from_frame(cls, df: DataFrame, topic_col: str = "topic_id", vec_col: str = "centroid") -> "Centroids":
-        require_at_most(df, MAX_CENTROIDS, "centroid table")
         rows = df.select(topic_col, vec_col).collect()
         return cls([r[0] for r in rows], [list(r[1]) for r in rows])
 

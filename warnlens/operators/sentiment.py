@@ -2,10 +2,9 @@
 
 Scoring explodes each comment into its words (with position, negation flag and
 'but' factor computed on the word array first), joins the words with the
-lexicon through a broadcast hash join, and sums the contributions back per
-key.  When the input is already hash-partitioned by the key (as validated
-comments and first-received events are), the final aggregation needs no
-further shuffle.
+lexicon, and sums the contributions back per key.  When the input is already
+hash-partitioned by the key (as validated comments and first-received events
+are), the final aggregation needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from warnlens.functions.numeric import round_even
 from warnlens.functions.text import EDGE_WHITESPACE, is_negator, lexicon_words
 from warnlens.functions.vectors import repeated
-from warnlens.operators.sizing import broadcast_if_small
 
 NEGATION_FACTOR = -0.74
 BEFORE_BUT_FACTOR = 0.5
@@ -26,8 +24,6 @@ NEGATIVE_LIMIT = -0.15
 POSITIVE_LIMIT = 0.15
 NEGATION_WINDOW = 3
 
-MAX_LEXICON_ROWS = 5_000_000
-
 
 def merge_lexicon(lexicon: DataFrame) -> DataFrame:
     """One row per cleaned token: domain entries override base ones; latest, then lowest valence wins."""
@@ -72,7 +68,7 @@ def lexicon_scores(df: DataFrame, lexicon: DataFrame, key: str, text_col: str =
 
     lexicon is the merged lexicon (token, valence, ...).
     """
-    lex = broadcast_if_small(lexicon.select(F.col("token").alias("word"), "valence"), MAX_LEXICON_ROWS)
+    lex = lexicon.select(F.col("token").alias("word"), "valence")
     words = scored_words(df, key, text_col)
     hit = words.join(lex, "word", "left")
     contribution = (F.col("valence") * F.when(F.col("negated"), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
@@ -87,7 +83,7 @@ def lexicon_scores(df: DataFrame, lexicon: DataFrame, key: str, text_col: str =
 def token_hits(df: DataFrame, lexicon: DataFrame, key: str = "comment_id",
                text_col: str = "warning_signal_comment") -> DataFrame:
     """Per lexicon token found: hits, comments holding it, and hits under negation."""
-    lex = broadcast_if_small(lexicon.select(F.col("token").alias("word"), "valence", "source"), MAX_LEXICON_ROWS)
+    lex = lexicon.select(F.col("token").alias("word"), "valence", "source")
     words = scored_words(df, key, text_col).filter(F.col("word").isNotNull())
     per_comment = (words.join(lex, "word", "inner")
                         .groupBy(key, "word")
@@ -100,49 +96,6 @@ def token_hits(df: DataFrame, lexicon: DataFrame, key: str = "comment_id",
                                "negated_hits"))
 
 
-def lexicon_map(lexicon: DataFrame) -> dict[str, float]:
-    """The merged lexicon as a driver dict (a bounded model table) for per-row scoring."""
-    from warnlens.operators.sizing import require_at_most
-
-    require_at_most(lexicon, MAX_LEXICON_ROWS, "lexicon")
-    return {r.token: float(r.valence) for r in lexicon.select("token", "valence").collect()}
-
-
-def sentiment_score_column(text: Column, lexicon: dict[str, float]) -> Column:
-    """sentiment_score as a per-row expression, for streaming where no aggregation may follow.
-
-    Same rules as ``lexicon_scores``; the lexicon travels as a map literal.
-    Derive the class from the resulting column with ``sentiment_class``.
-    """
-    lex = F.create_map(*[x for token, valence in sorted(lexicon.items()) for x in (F.lit(token), F.lit(valence))])
-    words = lexicon_words(text)
-
-    def contribution(w, i, all_words, but_pos):
-        window = F.slice(all_words, F.greatest(i - (NEGATION_WINDOW - 1), F.lit(1)),
-                         i - F.greatest(i - NEGATION_WINDOW, F.lit(0)))
-        negation = F.when(F.exists(window, is_negator), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        factor = (F.when(but_pos == 0, F.lit(1.0)).when(i + 1 < but_pos, F.lit(BEFORE_BUT_FACTOR))
-                   .when(i + 1 > but_pos, F.lit(AFTER_BUT_FACTOR)).otherwise(F.lit(1.0)))
-        return F.coalesce(F.try_element_at(lex, w), F.lit(0.0)) * negation * factor
-
-    # One struct per word carrying the word array and 'but' position, each computed once per row.
-    ctx = F.struct(words.alias("w"), F.array_position(words, "but").alias("b"))
-    per_row = F.transform(
-        repeated(ctx, F.lit(1)),
-        lambda c: F.aggregate(
-            F.transform(c["w"], lambda w, i: contribution(w, i, c["w"], c["b"])),
-            F.lit(0.0), lambda acc, x: acc + x))
-    s = F.get(per_row, 0)
-    return round_even(s / F.sqrt(s * s + F.lit(NORMALISATION_ALPHA)), 4)
-
-
-def with_sentiment_columns(df: DataFrame, lexicon: dict[str, float],
-                           text_col: str = "warning_signal_comment") -> DataFrame:
-    """Add sentiment_score and sentiment with per-row expressions."""
-    scored = df.withColumn("sentiment_score", sentiment_score_column(F.col(text_col), lexicon))
-    return scored.withColumn("sentiment", sentiment_class(F.col("sentiment_score")))
-
-
 # Reference SQL for merge_lexicon over a view named sentiment_lexicon.
 MERGE_LEXICON_SQL = """
 WITH cleaned AS (

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warnlens.functions.text import clean_for_keywords, word_tokens
-from warnlens.operators.sizing import require_at_most
 
-MAX_STOP_WORDS = 1_000_000
 MIN_DF = 3
 MAX_DF_SHARE = 0.9
 
@@ -33,7 +31,6 @@ def stop_word_union(stop_words: DataFrame, lists=("english", "domain")) -> DataF
 def stop_word_list(stop_words: DataFrame, lists=("english", "domain")) -> list[str]:
     """The chosen stop words as a driver list for ``StopWordsRemover`` (a model parameter)."""
     chosen = stop_words.filter(F.col("list_name").isin(list(lists))).select("word").distinct()
-    require_at_most(chosen, MAX_STOP_WORDS, "stop-word list")
     return sorted(r.word for r in chosen.collect())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,10 +105,14 @@ def fit_text_projection(spark: SparkSession, data_dir: str, validated: DataFrame
     """Fit the offline text embedding on validated comments; returns (model, training weights)."""
     validated = validated if validated is not None else inputs.comments(spark, data_dir)
     tf, _ = embedding_tf(spark, data_dir, validated)
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    path = work_dir(spark, "text_features")
+    tf.write.parquet(f"{path}/tf")
+    tf = spark.read.parquet(f"{path}/tf")
     n_docs = validated.count()
-    vocabulary = voc.pruned_vocabulary(tf, n_docs).persist(StorageLevel.MEMORY_AND_DISK)
-    weights = voc.tfidf_weights(tf, vocabulary, n_docs).persist(StorageLevel.MEMORY_AND_DISK)
+    voc.pruned_vocabulary(tf, n_docs).write.parquet(f"{path}/vocabulary")
+    vocabulary = spark.read.parquet(f"{path}/vocabulary")
+    voc.tfidf_weights(tf, vocabulary, n_docs).write.parquet(f"{path}/weights")
+    weights = spark.read.parquet(f"{path}/weights")
     return proj.fit_projection(weights, vocabulary, n_docs, dimensions), weights
 
 

@@ -41,8 +41,8 @@ def score_with_topic_context(spark: SparkSession, data_dir: str, bundle_id: int
                                                        "avg_grade_change")
     keywords = chosen.keyword_frame(spark).select(
         "topic_id", F.slice(F.col("keywords"), 1, DISPLAY_KEYWORDS).alias("keywords"))
-    return (topics.join(F.broadcast(keywords), "topic_id", "left")
-                  .join(F.broadcast(history), "topic_id", "left")
+    return (topics.join(keywords, "topic_id", "left")
+                  .join(history, "topic_id", "left")
                   .select("comment_id", "topic_id", "topic_label", "topic_similarity", "keywords",
                           (F.col("topic_similarity") < REVIEW_THRESHOLD).alias("needs_review"),
                           "n", "downgrade_rate", "upgrade_rate", "avg_grade_change"))

@@ -1,7 +1,7 @@
 """Frozen topic bundles: load one for scoring, save a trained one.
 
 A bundle is a model, bounded by its number of topics, not by the data.  It is
-read once per job on the driver (after a size check) and shipped to every task
+read once per job on the driver and shipped to every task
 as a literal inside the plan, so scoring a comment against all centroids is a
 per-row expression with no join and no shuffle.
 """
@@ -14,11 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warnlens.operators.sizing import require_at_most
 from warnlens.sources.tables import TOPIC_BUNDLE
 
-MAX_TOPICS = 4096
-
 
 @dataclass
 class Bundle:
@@ -68,7 +65,6 @@ class Bundle:
 def choose_bundle_id(bundles: DataFrame, bundle_id: int | None = None) -> int:
     """The requested bundle (failing if absent) or the newest by created_at, ties to the higher id."""
     ids = bundles.groupBy("bundle_id").agg(F.max("created_at").alias("created_at"))
-    require_at_most(ids, MAX_TOPICS, "topic_bundle id list")
     known = {r.bundle_id: r.created_at for r in ids.collect()}
     if bundle_id is not None:
         if bundle_id not in known:
@@ -83,7 +79,6 @@ def load_bundle(bundles: DataFrame, bundle_id: int | None = None) -> Bundle:
     """Read one bundle to the driver once; topics sorted by id."""
     chosen = choose_bundle_id(bundles, bundle_id)
     topics = bundles.filter(F.col("bundle_id") == chosen).dropDuplicates(["bundle_id", "topic_id"])
-    require_at_most(topics, MAX_TOPICS, f"bundle {chosen}")
     rows = sorted(topics.collect(), key=lambda r: r.topic_id)
     return Bundle(
         bundle_id=int(chosen),
