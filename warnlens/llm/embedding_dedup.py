@@ -1,12 +1,16 @@
 """Near-duplicate embeddings through an approximate neighbour graph refined by NN-descent.
 
-Each vector starts with its nearest neighbours from cells of random hyperplanes.
-Then every vector looks at the neighbours of its neighbours and keeps the
-nearest.  A vector whose list is full of near-duplicates may have more of them,
-so lists are enlarged to the whole component that near-duplicate edges connect,
-and there all pairs are compared, part against part.  A sample of vectors is
-compared with all others to measure how many links were found; below the wanted
-recall another round of refinement follows.
+Equal vectors form one weighted class.  Each class starts with its nearest
+neighbours from cells of random hyperplanes, and near-duplicates join into
+components.  Then every class looks at the neighbours of its neighbours and at
+new cells.
+
+A list of fixed length would fill up with near-duplicates that are already
+known and hide others.  So lists have room for the nearest classes inside the
+own component and as many outside it.  Rounds go on until no list holds a
+near-duplicate outside.  Then all pairs of each component are compared, part
+against part, and a sample of vectors is compared with all others to measure
+how many links were found; below the wanted recall further rounds follow.
 
 Defined results: a null, zero or non-finite vector, or one of unusual length,
 links with nothing; repeated rows are vectors of their own, and so are repeated
@@ -15,6 +19,7 @@ keys; an empty table gives no rows.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -33,11 +38,11 @@ TABLES = 8
 CELL = 200
 PART = 500
 RECALL = 0.98
-ROUNDS = 4
 #: Vectors that the audit compares with all others.
 AUDITED = 300
 
-LINK = "row long, other long, similarity double"
+#: A pair of classes with the component of each.
+LINK = "row long, component long, other long, home long, similarity double"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     def unit(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = batch.column("embedding").flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
         x = x / np.abs(x).max(axis=1, keepdims=True)  # else the squares of very large or small values are lost
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        x = x / np.linalg.norm(x, axis=1, keepdims=True) + 0.0  # no -0.0, so that equal vectors have equal bytes
         return pa.record_batch([batch.column("row"), pa.array([r.tobytes() for r in x], pa.binary())], ["row", "unit"])
 
     return stage(finite.filter(F.size(v) == (size["size"] if size else 0)).select("row", "embedding").mapInArrow(
@@ -62,28 +67,21 @@ def matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(values)).reshape(len(values), -1)
 
 
-def nearest(rows: np.ndarray, similarity: np.ndarray, others: np.ndarray, k: int) -> pd.DataFrame:
-    """The k most similar others of each row."""
-    similarity = np.where(rows[:, None] == others[None, :], -2, similarity)
-    k = min(k, len(others))
-    top = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
-    out = pd.DataFrame({"row": np.repeat(rows, k), "other": others[top].ravel(),
-                        "similarity": np.take_along_axis(similarity, top, axis=1).ravel()})
-    return out[out["similarity"] > -2]
-
-
 def best(links: DataFrame, k: int) -> DataFrame:
-    """(row, others): each row's k most similar partners, taking links both ways."""
-    both = links.union(links.select("other", "row", "similarity"))
+    """Each row's k most similar partners inside its component and k outside it, taking links both ways."""
+    both = links.union(links.select("other", "home", "row", "component", "similarity"))
     # A vector that is near to very many keeps, before lists are gathered, one partner for each of a few hash values.
-    spread = both.groupBy("row", F.pmod(F.xxhash64("other"), F.lit(8 * k)).alias("bin")).agg(
-        F.max(F.struct("similarity", "other")).alias("near"))
+    spread = both.groupBy("row", "component", (F.col("component") == F.col("home")).alias("inside"),
+                          F.pmod(F.xxhash64("other"), F.lit(8 * k)).alias("bin")).agg(
+        F.max(F.struct("similarity", "other", "home")).alias("near"))
     ordered = F.slice(F.sort_array(F.collect_list("near"), asc=False), 1, k)
-    return spread.groupBy("row").agg(ordered.alias("others"))
+    return spread.groupBy("row", "component", "inside").agg(ordered.alias("others")).select(
+        "row", "component", F.explode("others").alias("near")).select(
+        "row", "component", "near.other", "near.home", "near.similarity")
 
 
-def first_lists(vectors: DataFrame, count: int, seed: int = 11) -> DataFrame:
-    """Neighbours within cells of random hyperplanes; a crowded cell is split at random."""
+def cell_links(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """Nearest neighbours of other components within cells of random hyperplanes; a crowded cell is split at random."""
     bits = max(0, math.ceil(math.log2(max(1, count / CELL))))
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -91,48 +89,60 @@ def first_lists(vectors: DataFrame, count: int, seed: int = 11) -> DataFrame:
         planes = np.random.default_rng(seed).standard_normal((x.shape[1], TABLES * bits))
         signs = (x @ planes > 0).reshape(len(x), TABLES, bits)
         cells = signs @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES)
-        every = np.repeat(np.arange(len(x)), TABLES)
-        return pa.record_batch([pa.array(cells.ravel().astype(np.int64)), batch.column("row").take(pa.array(every)),
-                                batch.column("unit").take(pa.array(every))], ["cell", "row", "unit"])
+        every = pa.array(np.repeat(np.arange(len(x)), TABLES))
+        return pa.record_batch([pa.array(cells.ravel().astype(np.int64)),
+                                *(batch.column(c).take(every) for c in ("row", "component", "unit"))],
+                               ["cell", "row", "component", "unit"])
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        x, rows = matrix(cell["unit"]), cell["row"].to_numpy()
-        return nearest(rows, x @ x.T, rows, NEIGHBOURS)
-
-    placed = vectors.mapInArrow(per_batch(place), "cell long, row long, unit binary")
-    sizes = stage(vectors.mapInArrow(per_batch(place), "cell long, row long, unit binary").groupBy("cell").count(),
-                  "cell_sizes")
-    part = F.pmod(F.xxhash64("row", "cell"), F.ceil(F.col("count") / (2 * CELL)))
+        x, rows, homes = matrix(cell["unit"]), cell["row"].to_numpy(), cell["component"].to_numpy()
+        similarity = np.where(homes[:, None] == homes[None, :], -2, x @ x.T)
+        k = min(NEIGHBOURS, len(rows))
+        top = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
+        out = pd.DataFrame({"row": np.repeat(rows, k), "component": np.repeat(homes, k), "other": rows[top].ravel(),
+                            "home": homes[top].ravel(),
+                            "similarity": np.take_along_axis(similarity, top, axis=1).ravel()})
+        return out[out["similarity"] > -2]
+
+    placed = vectors.mapInArrow(per_batch(place), "cell long, row long, component long, unit binary")
+    sizes = stage(placed.groupBy("cell").count(), "cell_sizes")
+    placed = vectors.mapInArrow(per_batch(place), "cell long, row long, component long, unit binary")
+    part = F.pmod(F.xxhash64("row", "cell", F.lit(seed)), F.ceil(F.col("count") / (2 * CELL)))
     return placed.join(sizes, "cell").groupBy("cell", part).applyInPandas(compare, LINK)
 
 
 def refine(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One round of NN-descent: compare each vector with its neighbours' neighbours."""
-    flat = lists.select("row", F.explode("others.other").alias("other"))
-    packed = stage(flat.join(vectors.withColumnRenamed("row", "other"), "other").groupBy("row").agg(
-        F.collect_list("other").alias("far"), F.collect_list("unit").alias("units"))
-        .withColumnRenamed("row", "other"), "neighbour_vectors")
+    """One round of NN-descent: compare each vector with its neighbours and their neighbours."""
+    pairs = lists.select("row", "other")
+    far = vectors.select(F.col("row").alias("other"), F.col("component").alias("home"), "unit")
+    packed = stage(pairs.union(vectors.select("row", "row")).join(far, "other").groupBy("row").agg(
+        F.collect_list(F.struct("other", "home", "unit")).alias("far")).withColumnRenamed("row", "other"),
+        "neighbour_vectors")
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        own = matrix(batch.column("unit"))
-        out = []
-        for row, x, far, units in zip(batch.column("row").to_numpy(), own, batch.column("far").to_pylist(),
-                                      batch.column("units").to_pylist(), strict=True):
-            similarity = np.frombuffer(b"".join(units)).reshape(len(units), -1) @ x
-            out.append(nearest(np.array([row]), similarity[None, :], np.array(far), NEIGHBOURS))
-        return pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
-
-    return flat.join(vectors, "row").join(packed, "other").select("row", "unit", "far", "units").mapInArrow(
+        far = batch.column("far")
+        near = pa.array(np.repeat(np.arange(batch.num_rows), far.value_lengths().to_numpy()))
+        other, home, unit = far.flatten().flatten()
+        row, component = batch.column("row").take(near), batch.column("component").take(near)
+        similarity = np.einsum("ij,ij->i", matrix(batch.column("unit"))[near.to_numpy()], matrix(unit))
+        out = pa.record_batch([row, component, other, home, pa.array(similarity)],
+                              ["row", "component", "other", "home", "similarity"])
+        return out.filter(pa.array(row.to_numpy() != other.to_numpy()))
+
+    return pairs.join(vectors, "row").join(packed, "other").select("row", "component", "unit", "far").mapInArrow(
         per_batch(compare), LINK)
 
 
-def count_links(members: DataFrame) -> DataFrame:
-    """(row, n_links) within each component, from members (row, component, unit): every part meets every other."""
-    sizes = stage(members.groupBy("component").agg(F.ceil(F.count("*") / PART).alias("parts")), "component_parts")
-    parts = members.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+def count_links(vectors: DataFrame) -> DataFrame:
+    """(row, n_links) of each class: its other copies and, within its component, all copies of similar classes."""
+    sizes = stage(vectors.groupBy("component").agg(F.count("*").alias("size")).filter("size > 1").select(
+        "component", F.ceil(F.col("size") / PART).alias("parts")), "component_parts")
+    parts = vectors.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    # Every part meets every other.
     pairs = parts.withColumn("other", other).select(
-        "component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "row", "unit")
+        "component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "row",
+        "weight", "unit")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         x, rows, part = matrix(cell["unit"]), cell["row"].to_numpy(), cell["part"].to_numpy()
@@ -140,10 +150,10 @@ def count_links(members: DataFrame) -> DataFrame:
         np.fill_diagonal(linked, False)
         if cell["a"].iloc[0] != cell["b"].iloc[0]:
             linked &= part[:, None] != part[None, :]
-        return pd.DataFrame({"row": rows, "n_links": linked.sum(axis=1)})
+        return pd.DataFrame({"row": rows, "n_links": linked @ cell["weight"].to_numpy()})
 
-    return pairs.groupBy("component", "a", "b").applyInPandas(compare, "row long, n_links long").groupBy("row").agg(
-        F.sum("n_links").alias("n_links"))
+    near = pairs.groupBy("component", "a", "b").applyInPandas(compare, "row long, n_links long")
+    return near.union(vectors.select("row", F.col("weight") - 1)).groupBy("row").agg(F.sum("n_links").alias("n_links"))
 
 
 def audit(vectors: DataFrame, counted: DataFrame) -> float:
@@ -154,33 +164,47 @@ def audit(vectors: DataFrame, counted: DataFrame) -> float:
     queries, rows = matrix(sample["unit"]), sample["row"].to_numpy()
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        linked = queries @ matrix(batch.column("unit")).T >= SIMILARITY
-        linked &= rows[:, None] != batch.column("row").to_numpy()[None, :]
-        return pa.record_batch([pa.array(rows), pa.array(linked.sum(axis=1))], ["row", "n"])
+        # A similarity within rounding of the limit may count here and not there.
+        linked = queries @ matrix(batch.column("unit")).T >= SIMILARITY + 1e-9
+        weight = batch.column("weight").to_numpy()
+        own = rows[:, None] == batch.column("row").to_numpy()[None, :]
+        return pa.record_batch([pa.array(rows), pa.array(linked @ weight - own.sum(axis=1))], ["row", "n"])
 
     true = vectors.mapInArrow(per_batch(compare), "row long, n long").groupBy("row").agg(F.sum("n").alias("n"))
-    total = true.join(counted, "row", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("n_links", F.lit(0))))).first()
+    total = true.join(counted, "row").agg(F.sum("n"), F.sum(F.least("n", "n_links"))).first()
     return total[1] / total[0] if total[0] else 1.0
 
 
+def connect(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(classes with the component of each, their link counts) from classes (row, weight, unit)."""
+    vectors, count, lists = classes.withColumn("component", F.col("row")), classes.count(), None
+    for number in itertools.count(1):
+        links = cell_links(vectors, count, number)
+        lists = stage(best(links.union(refine(lists, vectors)) if lists else links, NEIGHBOURS), "neighbour_lists")
+        joined = stage(lists.filter((F.col("similarity") >= SIMILARITY - 1e-9) & (F.col("component") != F.col("home")))
+                       .select(F.col("component").alias("a"), F.col("home").alias("b")).distinct(), "joined_components")
+        if joined.limit(1).count():
+            label = F.coalesce("component_id", "component").alias("component")
+            vectors = stage(vectors.join(components(joined), F.col("component") == F.col("id"), "left").select(
+                "row", "weight", "unit", label), "connected_vectors")
+            continue
+        counted = stage(count_links(vectors), "link_counts")
+        recall = audit(vectors, counted)
+        logging.getLogger(__name__).info("round %d found %.4f of the sampled links", number, recall)
+        if recall >= RECALL:
+            return vectors, counted
+
+
 def link_vectors(embeddings: DataFrame) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of embeddings (vec_id, embedding)."""
     rows = stage(embeddings.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()),
                  "vector_rows")
-    vectors = usable(rows)
-    lists = stage(best(first_lists(vectors, vectors.count()), NEIGHBOURS), "neighbour_lists")
-    for number in range(1, ROUNDS + 1):
-        known = lists.select("row", F.explode("others").alias("near")).select("row", "near.other", "near.similarity")
-        lists = stage(best(known.union(refine(lists, vectors)), NEIGHBOURS), "neighbour_lists")
-        edges = lists.select("row", F.explode("others").alias("near")).filter(
-            F.col("near.similarity") >= SIMILARITY - 1e-9).select(F.col("row").alias("a"), F.col("near.other").alias("b"))
-        groups = components(edges).select(F.col("id").alias("row"), F.col("component_id").alias("component"))
-        counted = stage(count_links(groups.join(vectors, "row")), "link_counts")
-        recall = audit(vectors, counted)
-        logging.getLogger(__name__).info("round %d found %.4f of the sampled links", number, recall)
-        if recall >= RECALL:
-            break
-    named = rows.select("vec_id", "row").join(groups, "row", "left").join(counted, "row", "left").select(
+    units = usable(rows)
+    vectors, counted = connect(stage(units.groupBy("unit").agg(F.min("row").alias("row"), F.count("*").alias("weight")),
+                                     "vector_classes"))
+    found = stage(vectors.join(counted, "row").select("unit", "n_links", "component"), "counted_vectors")
+    known = stage(units.join(found, "unit").select("row", "n_links", "component"), "known_rows")
+    named = rows.select("vec_id", "row").join(known, "row", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component")
     linked = stage(named.withColumn("component", F.when(F.col("n_links") > 0, F.col("component"))), "linked_vectors")
     first = linked.filter("component IS NOT NULL").groupBy("component").agg(F.min("vec_id").alias("first"))
