@@ -9,8 +9,10 @@ A list of fixed length would fill up with near-duplicates that are already
 known and hide others.  So lists have room for the nearest classes inside the
 own component and as many outside it.  Rounds go on until no list holds a
 near-duplicate outside.  Then all pairs of each component are compared, part
-against part, and a sample of vectors is compared with all others to measure
-how many links were found; below the wanted recall further rounds follow.
+against part, and samples of vectors are compared with all others to measure which
+share of a vector's links was found.  Each order of size of a vector's links is
+judged by itself, so a large group doesn't hide losses in small ones; below the
+wanted recall further rounds follow.
 
 Defined results: a null, zero or non-finite vector, or one of unusual length,
 links with nothing; repeated rows are vectors of their own, and so are repeated
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnlens.llm.common import components, per_batch, stage, table
@@ -35,10 +37,12 @@ from warnlens.llm.common import components, per_batch, stage, table
 SIMILARITY = 0.95
 NEIGHBOURS = 6
 TABLES = 8
+#: Share of pairs at the least similarity that may have no cell in common in one round.
+APART = 0.01
 CELL = 200
 PART = 500
 RECALL = 0.98
-#: Vectors that the audit compares with all others.
+#: Vectors, for each order of size of their links, that the audit compares with all others.
 AUDITED = 300
 
 #: A pair of classes with the component of each.
@@ -80,16 +84,23 @@ def best(links: DataFrame, k: int) -> DataFrame:
         "row", "component", "near.other", "near.home", "near.similarity")
 
 
+def tables_for(bits: int) -> int:
+    """So many tables that all but a few pairs at the least similarity share a cell."""
+    same = (1 - math.acos(SIMILARITY) / math.pi) ** bits
+    return TABLES if same == 1 else max(TABLES, math.ceil(math.log(APART) / math.log(1 - same)))
+
+
 def cell_links(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     """Nearest neighbours of other components within cells of random hyperplanes; a crowded cell is split at random."""
     bits = max(0, math.ceil(math.log2(max(1, count / CELL))))
+    tables = tables_for(bits)
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = matrix(batch.column("unit"))
-        planes = np.random.default_rng(seed).standard_normal((x.shape[1], TABLES * bits))
-        signs = (x @ planes > 0).reshape(len(x), TABLES, bits)
-        cells = signs @ (1 << np.arange(bits)) * TABLES + np.arange(TABLES)
-        every = pa.array(np.repeat(np.arange(len(x)), TABLES))
+        planes = np.random.default_rng(seed).standard_normal((x.shape[1], tables * bits))
+        signs = (x @ planes > 0).reshape(len(x), tables, bits)
+        cells = signs @ (1 << np.arange(bits)) * tables + np.arange(tables)
+        every = pa.array(np.repeat(np.arange(len(x)), tables))
         return pa.record_batch([pa.array(cells.ravel().astype(np.int64)),
                                 *(batch.column(c).take(every) for c in ("row", "component", "unit"))],
                                ["cell", "row", "component", "unit"])
@@ -156,9 +167,17 @@ def count_links(vectors: DataFrame) -> DataFrame:
     return near.union(vectors.select("row", F.col("weight") - 1)).groupBy("row").agg(F.sum("n_links").alias("n_links"))
 
 
-def audit(vectors: DataFrame, counted: DataFrame) -> float:
-    """Share of a sample's links that were found, by comparing the sample with all vectors."""
-    sample = vectors.orderBy(F.xxhash64("row")).limit(AUDITED).toPandas()
+def order_of_size(n: Column) -> Column:
+    """0 for none, 1 for up to 9, 2 for up to 99, ..."""
+    return F.when(n > 0, F.length(n.cast("string"))).otherwise(0)
+
+
+def audit(vectors: DataFrame, counted: DataFrame, seed: int) -> float:
+    """Mean share of a vector's links that was found, for the order of size of links where it is lowest."""
+    known = stage(vectors.join(counted, "row").select("row", "unit", "n_links", order_of_size(F.col("n_links")).alias(
+        "size")), "audited_vectors")
+    shares = {r["size"]: min(1.0, AUDITED / r["count"]) for r in known.groupBy("size").count().collect()}
+    sample = known.sampleBy("size", shares, seed).toPandas()
     if sample.empty:
         return 1.0
     queries, rows = matrix(sample["unit"]), sample["row"].to_numpy()
@@ -170,9 +189,13 @@ def audit(vectors: DataFrame, counted: DataFrame) -> float:
         own = rows[:, None] == batch.column("row").to_numpy()[None, :]
         return pa.record_batch([pa.array(rows), pa.array(linked @ weight - own.sum(axis=1))], ["row", "n"])
 
-    true = vectors.mapInArrow(per_batch(compare), "row long, n long").groupBy("row").agg(F.sum("n").alias("n"))
-    total = true.join(counted, "row").agg(F.sum("n"), F.sum(F.least("n", "n_links"))).first()
-    return total[1] / total[0] if total[0] else 1.0
+    true = vectors.mapInArrow(per_batch(compare), "row long, n long").groupBy("row").agg(F.sum("n").alias("n")).toPandas()
+    both = sample.merge(true[true["n"] > 0], on="row")
+    # A sampled vector stands for all that its sample was drawn from.
+    both["weight"] = 1 / both["size"].map(shares)
+    both["found"] = both["weight"] * np.minimum(1, both["n_links"] / both["n"])
+    sums = both.groupby(both["n"].astype(str).str.len())[["found", "weight"]].sum()
+    return float((sums["found"] / sums["weight"]).min()) if len(sums) else 1.0
 
 
 def connect(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,8 +212,8 @@ def connect(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
                 "row", "weight", "unit", label), "connected_vectors")
             continue
         counted = stage(count_links(vectors), "link_counts")
-        recall = audit(vectors, counted)
-        logging.getLogger(__name__).info("round %d found %.4f of the sampled links", number, recall)
+        recall = audit(vectors, counted, number)
+        logging.getLogger(__name__).info("round %d found %.4f of a vector's links", number, recall)
         if recall >= RECALL:
             return vectors, counted
 
