@@ -7,8 +7,9 @@ exactly: the item and the passage at its place must reach the least weighted
 similarity of their five-word shingles.  A shingle that many items hold weighs
 less.
 
-A window is at most half an item long.  One changed word in the middle of an
-item thus leaves windows beside it whole, and those still match.
+A window is at most half an item long, and no longer than the run of words that
+stays whole in every similar passage, however its changes are spread.  All
+windows of an item are looked up, so that run is found wherever it lies.
 
 Items are taken in blocks of a fixed number, each block against all documents,
 so what is broadcast does not grow with the benchmark.
@@ -20,6 +21,7 @@ a document is reported once, with its best similarity.
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -35,7 +37,7 @@ SIMILARITY = 0.75
 RADIUS = 3
 SHINGLE = 5
 ITEMS_PER_BLOCK = 5_000
-#: Window lengths in words; an item uses the longest that leaves room for every step in half of it.
+#: Window lengths in words; an item uses the longest that leaves room for every step in the run that stays whole.
 WINDOWS = (1, 2, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128)
 #: Texts are fingerprinted together until they have this many bytes.
 BYTES_AT_ONCE = 1 << 20
@@ -54,8 +56,20 @@ def step(window: int) -> int:
     return max(1, window // 4)
 
 
+def whole_run(words: int) -> int:
+    """Length of the longest unchanged run that every passage similar to an item of so many words has at least.
+
+    With c words gone in j places, c + 4j shingles are lost and 4j are new, so
+    c is at most a quarter of all shingles less 7j.  Other changes cost more.
+    """
+    spare = (1 - SIMILARITY) * max(1, words - SHINGLE + 1)
+    place = (SHINGLE - 1) * (1 + SIMILARITY)
+    places = int(spare / place)
+    return math.ceil((words - spare + place * places) / (places + 1))
+
+
 def window_for(words: int) -> int:
-    return max(w for w in WINDOWS if w + step(w) - 1 <= max(1, words // 2))
+    return max(w for w in WINDOWS if w + step(w) - 1 <= max(1, min(words // 2, whole_run(words))))
 
 
 class Fingerprints:
@@ -94,14 +108,11 @@ class ItemIndex:
         by_window = defaultdict(list)
         for n, (_, h) in enumerate(self.items):
             w = window_for(len(h))
-            prints = Fingerprints(h).of(w, 1)
-            # A passage starts anywhere between two of a document's windows: so many neighbours cover it, at both ends.
-            ends = {*range(step(w)), *range(len(prints) - step(w), len(prints))}
-            by_window[w] += [(prints[o], n, o) for o in sorted(ends) if 0 <= o < len(prints)]
+            by_window[w].append((n, Fingerprints(h).of(w, 1)))
         self.windows = {}
         for w, rows in by_window.items():
-            prints = np.array([r[0] for r in rows], np.uint64)
-            places = np.array([r[1:] for r in rows], np.int64)
+            prints = np.concatenate([p for _, p in rows])
+            places = np.concatenate([np.column_stack([np.full(len(p), n), np.arange(len(p))]) for n, p in rows])
             blocks = []
             for shift in BLOCKS:
                 keys = (prints >> shift).astype(np.uint16)
