@@ -2,7 +2,8 @@
 
 A surrogate comes from a keyed permutation of all values with the original's
 format: the same entity always gets the same surrogate, two entities never
-share one, and none is its own.  Names keep their script, gender and capitals.
+share one, and none is its own.  Names keep their script, gender and capitals,
+and a name found once in a text is replaced wherever that text mentions it.
 ``entities`` lists what was found and ``collisions`` checks the promise.
 
 Defined results: a null text stays null; a text without entities is unchanged;
@@ -43,8 +44,8 @@ TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господ
 ENTITIES = {
     "email": r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?<=password)\s?[=:]\s?[\"']?[^\s\"',;]{6,}|(?<=token)\s?[=:]\s?[\"']?[^\s\"',;]{6,}"
-              r"|(?<=secret)\s?[=:]\s?[\"']?[^\s\"',;]{6,}|(?<=api_key)\s?[=:]\s?[\"']?[^\s\"',;]{6,}",
+    "secret": r"(?:(?<=(?i:password))|(?<=(?i:token))|(?<=(?i:secret))|(?<=(?i:api_key)))"
+              r"\s?[=:]\s?[\"']?[^\s\"',;]{6,}",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -52,9 +53,11 @@ ENTITIES = {
              r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
     "name": rf"(?<=\b)(?:{TITLES})\.? [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
 }
+#: What stands before the names of a person; later mentions have none.
+TITLE = re.compile(rf"(?:(?:{TITLES})\.? )?")
 FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in ENTITIES.items()))
 #: Every entity has one of these, and finding them is quick.
-HINT = re.compile(rf"@|\d[\d .()-]{{6}}|AKIA|password|token|secret|api_key|\b(?:{TITLES})\b")
+HINT = re.compile(rf"@|\d[\d .()-]{{6}}|AKIA|(?i:password|token|secret|api_key)|\b(?:{TITLES})\b")
 
 
 class Permutation:
@@ -169,19 +172,20 @@ def email(key: bytes, text: str) -> str:
 def secret(key: bytes, text: str) -> str:
     start = re.match(r"\s?[=:]\s?[\"']?", text).end()
     value = text[start:]
-    in_hex = re.fullmatch(r"[0-9a-f]+", value)
-    return text[:start] + spelled(key, value, (lambda i, c: "0123456789abcdef") if in_hex else any_letter)
+    in_hex = next((h for h in ("0123456789abcdef", "0123456789ABCDEF") if {*value} <= {*h}), None)
+    return text[:start] + spelled(key, value, (lambda i, c: in_hex) if in_hex else any_letter)
 
 
 def name(key: bytes, text: str) -> str:
     """Given names move within the list of their gender and script; others keep vowels, consonants and capitals."""
-    title, *parts = text.split(" ")
+    title = TITLE.match(text).group()
+    parts = text[len(title):].split(" ")
     out = []
     for part in parts:
         known = next((names for names in GIVEN_NAMES if part in names), None)
         out.append(known[permuted(key, [known.index(part)], [len(known)])[0]] if known else
                    spelled(key, part, name_letter))
-    return " ".join([title, *out])
+    return title + " ".join(out)
 
 
 REPLACE = {"email": email, "access_key": lambda k, t: t[:4] + spelled(k, t[4:], lambda i, c: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -203,6 +207,16 @@ def found(text: str | None) -> Iterator[tuple[str, str, int, int]]:
                 yield m.lastgroup, m.group(), *m.span()
 
 
+def mentions(text: str, hits: list[tuple[str, str, int, int]]) -> Iterator[tuple[str, str, int, int]]:
+    """Names of ``hits`` where they stand alone, outside all hits."""
+    names = {part for kind, value, *_ in hits if kind == "name" for part in TITLE.sub("", value, count=1).split(" ")}
+    if names:
+        again = re.compile(rf"\b(?:{'|'.join(sorted(names))})\b")
+        for start, end in zip([0, *(h[3] for h in hits)], [*(h[2] for h in hits), len(text)], strict=True):
+            for m in again.finditer(text, start, end):
+                yield "name", m.group(), *m.span()
+
+
 def valid_address(text: str) -> bool:
     try:
         return bool(ipaddress.IPv4Address(text))
@@ -212,7 +226,8 @@ def valid_address(text: str) -> bool:
 
 def replaced(text: str | None, key: str = DEFAULT_KEY) -> str | None:
     out, at = [], 0
-    for kind, value, start, end in found(text):
+    hits = list(found(text))
+    for kind, value, start, end in sorted([*hits, *mentions(text, hits)], key=lambda h: h[2]):
         out += [text[at:start], surrogate(key, kind, value)]
         at = end
     return "".join([*out, text[at:]]) if out else text
