@@ -188,8 +188,8 @@ def with_digests(rows: DataFrame, keep_text: bool) -> DataFrame:
         every = batch.column("text")
         found = [kept(t, s) for t, s in zip(texts(batch), batch.column("spans").to_pylist(), strict=True)]
         columns = list(zip(*found, strict=True))
-        kept_texts = pc.if_else(batch.column("minis").is_valid(), every, None) if keep_text else pa.nulls(
-            len(every), every.type)
+        no_text = pa.nulls(len(every), every.type)
+        kept_texts = pc.if_else(batch.column("minis").is_valid(), every, no_text) if keep_text else no_text
         return pa.record_batch([batch.column("doc_id"), pa.array(columns[0], pa.int64()),
                                 pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string()), kept_texts,
                                 batch.column("minis")],
