@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,3 +60,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/warnlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write df to the shared work folder and read it back, which ends its lineage: a lost executor costs only its tasks."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
