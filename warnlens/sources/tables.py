@@ -72,6 +72,12 @@ STOP_WORDS = T.StructType([
     T.StructField("list_name", T.StringType()),
 ])
 
+ENCODER_TOKENS = T.StructType([
+    T.StructField("token", T.StringType()),
+    T.StructField("weight", T.DoubleType()),
+    T.StructField("vector", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "signal_comments": SIGNAL_COMMENTS,
     "comment_vectors": COMMENT_VECTORS,
@@ -80,6 +86,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "topic_bundle": TOPIC_BUNDLE,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "stop_words": STOP_WORDS,
+    "encoder_tokens": ENCODER_TOKENS,
 }
 
 
