@@ -45,12 +45,21 @@ def word_tokens(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(WORD_RUN_OF_ASCII_LETTERS), 0)
 
 
+def stripped_word(w: Column) -> Column:
+    """A piece of text without the characters at its edges that are neither letters nor digits."""
+    return F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+
+
+def text_words(c: Column) -> Column:
+    """White-space pieces with stripped edges as they are written, empties dropped."""
+    pieces = F.split(F.coalesce(c, F.lit("")), SPLIT_WHITESPACE)
+    return F.filter(F.transform(pieces, stripped_word), lambda w: w != "")
+
+
 def lexicon_words(c: Column) -> Column:
-    """White-space pieces with non-alphanumeric edges stripped, lower-cased, empties dropped."""
+    """White-space pieces with stripped edges, lower-cased, empties dropped."""
     pieces = F.split(F.coalesce(c, F.lit("")), SPLIT_WHITESPACE)
-    stripped = F.transform(
-        pieces, lambda w: F.lower(F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
-    return F.filter(stripped, lambda w: w != "")
+    return F.filter(F.transform(pieces, lambda w: F.lower(stripped_word(w))), lambda w: w != "")
 
 
 def is_negator(w: Column) -> Column:

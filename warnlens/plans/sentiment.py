@@ -8,8 +8,13 @@ from pyspark.sql import types as T
 
 from warnlens.operators import migration as mig
 from warnlens.operators import sentiment as sent
+from warnlens.operators.emphasis import emphasis_scores
+from warnlens.operators.lexicon_growth import LEXICON_CANDIDATES_SQL
+from warnlens.operators.lexicon_growth import lexicon_candidates as candidates_of
 from warnlens.plans import inputs
+from warnlens.plans.text import keyword_tokens
 from warnlens.session import work_dir
+from warnlens.sources.comments import VALIDATED_COMMENTS_SQL
 from warnlens.sources.csv_io import read_csv, write_csv
 from warnlens.sources.tables import read_table
 
@@ -22,6 +27,18 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.sentiment(spark, data_dir)
 
 
+def emphasis_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of every validated comment with all intensity rules."""
+    return emphasis_scores(inputs.comments(spark, data_dir), inputs.lexicon(spark, data_dir), "comment_id")
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words for curators of the lexicon to look at, from comments whose grades tell whether a downgrade followed."""
+    graded = inputs.comment_rows(spark, data_dir).filter(F.col("grade_change").isNotNull())
+    return candidates_of(keyword_tokens(spark, data_dir, graded), graded.select(
+        "comment_id", (F.col("migration") == "Downgrade").alias("downgrade")), inputs.lexicon(spark, data_dir))
+
+
 def comment_sentiment_stage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the sentiment stage table (one row per comment) and return it as written."""
     out = out or work_dir(spark, "sentiment_stage")
@@ -80,3 +97,8 @@ def lexicon_accuracy(confusion: DataFrame) -> DataFrame:
     """Side result: share of joined comments whose label equals the lexicon class, 4 digits."""
     return confusion.agg(F.bround(F.sum(F.when(F.col("label") == F.col("sentiment"), F.col("n")).otherwise(0))
                                   / F.sum("n"), 4).alias("accuracy"))
+
+
+#: The result of lexicon_candidates over views of the tables signal_comments, stop_words and sentiment_lexicon.
+MISSING_WORDS_SQL = (f"WITH comments AS ({VALIDATED_COMMENTS_SQL}), lexicon AS ({sent.MERGE_LEXICON_SQL}) "
+                     f"SELECT * FROM ({LEXICON_CANDIDATES_SQL})")

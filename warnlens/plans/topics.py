@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from warnlens.operators import assignment as asg
 from warnlens.operators import migration as mig
+from warnlens.operators.alignment import aligned_topics, renamed_bundle, shared_counts
 from warnlens.operators.scoring import REVIEW_THRESHOLD
 from warnlens.plans import inputs
-from warnlens.sources.bundle import load_bundle
+from warnlens.session import work_dir
+from warnlens.sources.bundle import load_bundle, save_bundle
 from warnlens.sources.tables import read_table
 
 DISPLAY_KEYWORDS = 8
@@ -64,6 +66,17 @@ def bundle_agreement(spark: SparkSession, data_dir: str, first: int = 1, second:
     return mig.bundle_agreement(a, b)
 
 
+def align_retrained_topics(spark: SparkSession, data_dir: str, old: int = 1, new: int = 2, out: str | None = None) -> DataFrame:
+    """Each topic of the new bundle with the id of the old topic that it continues; writes the renamed bundle under out."""
+    validated = inputs.comments(spark, data_dir)
+    bundles = [inputs.bundle(spark, data_dir, b) for b in (old, new)]
+    shared = shared_counts(*(inputs.comment_topics(spark, data_dir, b, validated) for b in (old, new)))
+    rows = aligned_topics(*bundles, shared)
+    save_bundle(spark, renamed_bundle(bundles[1], {r[0]: r[1] for r in rows}), out or work_dir(spark, "aligned_bundle"))
+    return spark.createDataFrame(rows, "topic_id int, stable_topic_id int, matched boolean, topic_label string, "
+                                       "old_topic_label string, comments long, shared_comments long")
+
+
 def topic_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return mig.topic_share_by_month(inputs.analysis_rows(spark, data_dir, with_sentiment=False))
 

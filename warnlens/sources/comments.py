@@ -113,6 +113,13 @@ def restated_months(log: DataFrame, since: str = "2025-07-01 00:00:00") -> DataF
                        F.max(lag).cast("int").alias("max_lag_days")))
 
 
+#: Rows of validated_comments over a view named signal_comments, industry as delivered.
+VALIDATED_COMMENTS_SQL = """
+SELECT * FROM (SELECT DISTINCT ON (comment_id) * FROM signal_comments ORDER BY comment_id, logged_at DESC)
+WHERE trim(coalesce(warning_signal_comment, ''), ' ' || chr(9) || chr(13) || chr(10)) <> ''
+  AND coalesce(pd_grade_before BETWEEN 1 AND 14, true) AND coalesce(pd_grade_after BETWEEN 1 AND 14, true)
+"""
+
 # Reference SQL for version_audit over a view named signal_comments, used to check the Spark plan.
 COMMENT_VERSIONS_SQL = """
 WITH per_id AS (
