@@ -14,9 +14,9 @@ share of a vector's links was found.  Each order of size of a vector's links is
 judged by itself, so a large group doesn't hide losses in small ones; below the
 wanted recall further rounds follow.
 
-Defined results: a null, zero or non-finite vector, or one of unusual length,
-links with nothing; repeated rows are vectors of their own, and so are repeated
-keys; an empty table gives no rows.
+Defined results: a null, zero or non-finite vector links with nothing; vectors
+only link with others of their length; repeated rows are vectors of their own,
+and so are repeated keys; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -49,12 +49,12 @@ AUDITED = 300
 LINK = "row long, component long, other long, home long, similarity double"
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """(row, unit): rows whose vector has a direction, with it as packed doubles; the commonest length counts."""
+def usable(vectors: DataFrame) -> list[DataFrame]:
+    """(row, unit) for each length of vector: rows whose vector has a direction, with it as packed doubles."""
     v = F.col("embedding")
     finite = vectors.filter(v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
                             & F.exists(v, lambda x: x != 0))
-    size = finite.groupBy(F.size(v).alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = sorted(r[0] for r in finite.select(F.size(v)).distinct().collect())
 
     def unit(batch: pa.RecordBatch) -> pa.RecordBatch:
         x = batch.column("embedding").flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1)
@@ -62,8 +62,8 @@ def usable(vectors: DataFrame) -> DataFrame:
         x = x / np.linalg.norm(x, axis=1, keepdims=True) + 0.0  # no -0.0, so that equal vectors have equal bytes
         return pa.record_batch([batch.column("row"), pa.array([r.tobytes() for r in x], pa.binary())], ["row", "unit"])
 
-    return stage(finite.filter(F.size(v) == (size["size"] if size else 0)).select("row", "embedding").mapInArrow(
-        per_batch(unit), "row long, unit binary"), "unit_vectors")
+    return [stage(finite.filter(F.size(v) == size).select("row", "embedding").mapInArrow(
+        per_batch(unit), "row long, unit binary"), "unit_vectors") for size in sizes]
 
 
 def matrix(column: pa.Array | pd.Series) -> np.ndarray:
@@ -222,11 +222,12 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     """vec_id, n_links, component_id and kept for each row of embeddings (vec_id, embedding)."""
     rows = stage(embeddings.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()),
                  "vector_rows")
-    units = usable(rows)
-    vectors, counted = connect(stage(units.groupBy("unit").agg(F.min("row").alias("row"), F.count("*").alias("weight")),
-                                     "vector_classes"))
-    found = stage(vectors.join(counted, "row").select("unit", "n_links", "component"), "counted_vectors")
-    known = stage(units.join(found, "unit").select("row", "n_links", "component"), "known_rows")
+    known = rows.sparkSession.createDataFrame([], "row long, n_links long, component long")
+    for units in usable(rows):
+        vectors, counted = connect(stage(units.groupBy("unit").agg(F.min("row").alias("row"), F.count("*").alias("weight")),
+                                         "vector_classes"))
+        found = stage(vectors.join(counted, "row").select("unit", "n_links", "component"), "counted_vectors")
+        known = known.union(stage(units.join(found, "unit").select("row", "n_links", "component"), "known_rows"))
     named = rows.select("vec_id", "row").join(known, "row", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component")
     linked = stage(named.withColumn("component", F.when(F.col("n_links") > 0, F.col("component"))), "linked_vectors")

@@ -7,9 +7,10 @@ stretch that repeats the one before it makes that one repeated, and any other
 becomes optional; differing texts become slots.  Wrappers themselves align the
 same way, so every task infers one from its pages and those merge per host.
 
-The wrapper then tells which slots hold the article.  Navigation, notices,
-adverts, forms and comments never do.  If the host marks its articles, only
-those count; else slots that are mostly links or read the same on every page go.
+The wrapper then tells which slots can hold the article.  Navigation, notices,
+adverts, forms and comments never do.  On a page with text in an element that
+marks articles, only such slots count.  On any other page, slots that are mostly
+links or read the same on every page of the host go, and the rest is the article.
 
 Defined results: null or empty html has an empty text; a null url counts as a
 host of its own; markup may be cut off or left open; elements nested deeper than
@@ -22,6 +23,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -48,6 +50,8 @@ CLOSES = {tag: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
              "pre section table ul".split())
 ARTICLE = {"article", "main"}
+#: What a text slot can be: beside the article, in an element that marks one, or in any other.
+NEVER, MARKED, PLAIN = 0, 1, 2
 #: Elements and words of class, id or role that never hold an article.
 BESIDE = set("head nav aside footer form button dialog menu".split())
 BESIDE_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -68,7 +72,7 @@ class Node:
     linked: int = 0
     same: str | None = None
     children: list[Node] = field(default_factory=list)
-    kept: bool = False
+    level: int = 0
 
 
 def label(tag: str, attributes: str) -> str:
@@ -111,6 +115,10 @@ def events(html: str) -> Iterator[tuple[str, str]]:
         yield "close", inside.pop()
 
 
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+
+
 def shown(name: str) -> bool:
     """Whether an element takes part in the structure: inline ones only if they are named."""
     return name.partition(" ")[0] not in INLINE or " " in name
@@ -137,7 +145,7 @@ def read(html: str) -> Node:
         elif kind == "text" and not value.isspace():
             text = " ".join(value.split())
             next(p for p in reversed(path) if p).children.append(
-                Node("#", characters=len(text), linked=len(text) * bool(links), same=text[:80]))
+                Node("#", characters=len(text), linked=len(text) * bool(links), same=digest(text)))
     root.children = align([], root.children, 1)
     return root
 
@@ -200,7 +208,7 @@ def align(a: list[Node], b: list[Node], longest: int = 3) -> list[Node]:
 
 
 def choose(wrapper: Node) -> Node:
-    """Mark the text slots that hold the article."""
+    """Mark the text slots that can hold the article."""
     slots: list[tuple[Node, bool]] = []
 
     def walk(node: Node, marked: bool) -> None:
@@ -214,16 +222,26 @@ def choose(wrapper: Node) -> Node:
             walk(child, marked)
 
     walk(wrapper, False)
-    any_marked = any(m for _, m in slots)
+    fixed = []
     for slot, marked in slots:
-        fixed = slot.same is not None and slot.pages > 2 and wrapper.pages > 2
-        slot.kept = marked if any_marked else not fixed and slot.linked * 2 <= slot.characters
+        if marked:
+            slot.level = MARKED
+        elif slot.linked * 2 <= slot.characters:
+            if slot.same is not None and slot.pages > 2 and wrapper.pages > 2:
+                fixed.append(slot)
+            else:
+                slot.level = PLAIN
+    if not any(slot.level for slot, _ in slots):
+        # All pages of the host are copies of one.
+        for slot in fixed:
+            slot.level = PLAIN
     return wrapper
 
 
 def extract(html: str | None, wrapper: Node) -> str:
-    """Text of the slots that the wrapper keeps, blocks and runs of white space parted by one space."""
-    out: list[str] = []
+    """Text of the article's slots, blocks and runs of white space parted by one space."""
+    out: list[tuple[int, str]] = []
+    wanted, links = PLAIN, 0
     # For each open element its place in the wrapper and the number of the child reached there.
     path: list[list] = [[wrapper, 0]]
 
@@ -241,21 +259,25 @@ def extract(html: str | None, wrapper: Node) -> str:
     for kind, value in events(html or ""):
         if kind == "text":
             slot = follow("#")
-            if slot and slot.kept:
-                out.append(unescape(value))
+            if slot and slot.level:
+                out.append((slot.level, unescape(value)))
+                if slot.level == MARKED and not links and not value.isspace():
+                    wanted = MARKED
             elif value.isspace():
-                out.append(" ")
+                out.append((NEVER, " "))
         elif kind == "open":
             structural = shown(value) and len(path) < DEPTH
             path.append([follow(value), 0] if structural else path[-1])
+            links += value.partition(" ")[0] == "a"
             if value.partition(" ")[0] not in INLINE:
-                out.append(" ")
+                out.append((NEVER, " "))
         else:
             if kind == "close":
                 path.pop()
+                links -= value == "a"
             if value not in INLINE:
-                out.append(" ")
-    return " ".join("".join(out).split())
+                out.append((NEVER, " "))
+    return " ".join("".join(text if level in (NEVER, wanted) else " " for level, text in out).split())
 
 
 def host(url: str | None) -> str:
