@@ -3,8 +3,8 @@
 The corpus' frequent words are encoded once and compiled into a minimal acyclic
 transducer: an automaton whose words share prefixes and suffixes, and whose
 path through a word gives the word's number and so its token ids.  Executors
-map the file into memory.  A word that it lacks is merged pair by pair by the
-vocabulary's ranks, so the ids never depend on what the lexicon holds.
+map the file into memory.  A word that it lacks is split and merged pair by pair
+by the vocabulary's ranks, so the ids never depend on what the lexicon holds.
 
 Defined results: a null or blank text has no tokens; repeated rows and null
 keys stay as they are; other columns are not read.
@@ -18,7 +18,7 @@ import mmap
 import os
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,8 +32,8 @@ from warnlens.llm.common import per_batch, ship_file, table, texts, words
 
 #: A word is frequent if it is at least this share of the corpus' words, so a lexicon has at most 500,000.
 FREQUENT_SHARE = 2e-6
-#: Words that one Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words that one Python worker remembers before those not met again lately are forgotten; twice as many at most.
+REMEMBERED_WORDS = 300_000
 WORD_BPE = "word_bpe_49k.json"
 
 
@@ -76,6 +76,10 @@ class Vocabulary:
                 lower = whole.replace("Σ", "σ").lower()
                 yield from (x.encode() for x in self.find_pieces(lower))
 
+    def encode(self, word: bytes) -> tuple[int, ...]:
+        """Token ids of a blank-free word."""
+        return tuple(chain.from_iterable([p] if isinstance(p, int) else self.merge(p) for p in self.pieces(word)))
+
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of a piece: join the pair of lowest rank, leftmost first, until none can be joined."""
         ids = [self.inner[b] for b in piece[:-1]] + [self.last[piece[-1]]]
@@ -171,30 +175,33 @@ class Lexicon:
 
 
 class Encoder(dict):
-    """Token ids by blank-free word: from memory, the lexicon, or merging."""
+    """(decimal ids, decoded tokens) by blank-free word, parts with one space between: remembered, from the lexicon, or merged."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
+        self.numerals = [b"%d" % i for i in range(len(vocabulary.tokens))]
+        self.strings = [t.encode() for t in vocabulary.tokens]
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        ids: list[int] = []
-        for piece in self.vocabulary.pieces(word):
-            if isinstance(piece, int):
-                ids.append(piece)
-            else:
-                ids += self.lexicon and self.lexicon.get(piece) or self.vocabulary.merge(piece)
+    def __missing__(self, word: bytes) -> tuple[bytes, bytes]:
         if len(self) >= REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
-        self[word] = out = tuple(ids)
+        out = self.older.get(word)
+        if out is None:
+            ids = self.lexicon and self.lexicon.get(word)
+            if ids is None:
+                ids = self.vocabulary.encode(word)
+            out = (b" ".join([self.numerals[i] for i in ids]), b" ".join([self.strings[i] for i in ids]))
+        self[word] = out
         return out
 
-    def encode(self, text: bytes) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, words(text))))
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' strings joined by one space: the file names no other decoder."""
-        return " ".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def encode(self, text: bytes) -> tuple[bytes, bytes]:
+        """The same for a whole text; the vocabulary names no other way of decoding than joining tokens by a space."""
+        found = list(map(self.__getitem__, words(text)))
+        # A word of which nothing is left has no part in the result.
+        return tuple(b" ".join(filter(None, part)) for part in zip(*found)) if found else (b"", b"")
 
 
 def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes]:
@@ -222,8 +229,9 @@ def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes
 _encoders: dict[str, Encoder] = {}
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, share: float = FREQUENT_SHARE) -> DataFrame:
-    """docs' doc_id with the token ids of every whole text, their number, and digests.
+def encode_documents(docs: DataFrame, vocabulary_path: str, share: float = FREQUENT_SHARE,
+                     with_ids: bool = True) -> DataFrame:
+    """docs' doc_id with the number of every whole text's tokens, digests, and the token ids if asked for.
 
     The digests are of the ids as decimals with one space between, and of the
     text that the ids decode to.
@@ -232,8 +240,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, share: float = FREQU
     with open(vocabulary_path, encoding="utf-8") as f:
         definition = f.read()
     vocabulary = Vocabulary(definition)
-    pieces = {p for w in frequent_words(docs, share) for p in vocabulary.pieces(w) if isinstance(p, bytes)}
-    lexicon_file = ship_file(spark, "lexicon", Lexicon.compile({p: vocabulary.merge(p) for p in pieces}))
+    lexicon_file = ship_file(spark, "lexicon", Lexicon.compile({w: vocabulary.encode(w) for w in frequent_words(docs, share)}))
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -241,23 +248,25 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, share: float = FREQU
             _encoders.clear()
             _encoders[lexicon_file] = Encoder(Vocabulary(shared.value), Lexicon(SparkFiles.get(lexicon_file)))
         encoder = _encoders[lexicon_file]
-        numerals = list(map(str, range(len(encoder.vocabulary.tokens))))
-        every, ids_sha, decoded_sha = [], [], []
+        counts, ids_sha, decoded_sha, every = [], [], [], []
         for text in texts(batch):
-            ids = encoder.encode(text)
-            every.append(np.array(ids, np.int32))
-            ids_sha.append(hashlib.sha256(" ".join(map(numerals.__getitem__, ids)).encode()).hexdigest())
-            decoded_sha.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-        return pa.record_batch([batch.column("doc_id"), pa.array(map(len, every), pa.int64()),
-                                pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string()),
-                                pa.array(every, pa.list_(pa.int32()))],
-                               ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        per_batch(encode), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
+            ids, decoded = encoder.encode(text)
+            counts.append(ids.count(b" ") + 1 if ids else 0)
+            ids_sha.append(hashlib.sha256(ids).hexdigest())
+            decoded_sha.append(hashlib.sha256(decoded).hexdigest())
+            if with_ids:
+                every.append(np.fromstring(ids, np.int32, sep=" "))
+        columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
+                   "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(decoded_sha, pa.string())}
+        if with_ids:
+            columns["ids"] = pa.array(every, pa.list_(pa.int32()))
+        return pa.record_batch(columns)
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(per_batch(encode), schema)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; the vocabulary's folder defaults to TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return encode_documents(table(spark, data_dir, "documents"), os.path.join(folder, WORD_BPE)).drop("ids")
+    return encode_documents(table(spark, data_dir, "documents"), os.path.join(folder, WORD_BPE), with_ids=False)
