@@ -4,7 +4,9 @@ A surrogate comes from a keyed permutation of all values with the original's
 format: the same entity always gets the same surrogate, two entities never
 share one, and none is its own.  Names keep their script, gender and capitals,
 and a name found once in a text is replaced wherever that text mentions it.
-``entities`` lists what was found and ``collisions`` checks the promise.
+A name is found after a title or an introduction, or by a common given name.
+``entities`` lists what was found, and the job fails should two entities share a
+surrogate after all.
 
 Defined results: a null text stays null; a text without entities is unchanged;
 repeated rows stay; other columns pass through.
@@ -39,25 +41,34 @@ GIVEN_NAMES = [
     "Анна Вера Елена Ирина Мария Нина Ольга Татьяна".split(),
     "Алексей Борис Виктор Иван Николай Олег Павел Сергей".split(),
 ]
-TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+TITLES = (r"Mr|Mrs|Ms|Miss|Dr|Prof|Sir|Herr|Frau|Monsieur|Madame|Docteur|Señor|Señora|Doctor|Doctora|Господин|Госпожа"
+          r"|Доктор")
+#: A word that can be a name, and what such words follow.
+CAPITALISED = r"[^\W\d_a-zа-я][^\W\d_]+"
+GIVEN = "|".join(sorted(n for names in GIVEN_NAMES for n in names))
+INTRODUCTIONS = "|".join(f"(?<={words} )" for words in ("[Mm]y name is", "[Ii]ch heiße", "[Jj]e m'appelle", "[Mm]e llamo",
+                                                        "[Мм]еня зовут"))
 
 ENTITIES = {
     "email": r"[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?:(?<=(?i:password))|(?<=(?i:token))|(?<=(?i:secret))|(?<=(?i:api_key)))"
-              r"\s?[=:]\s?[\"']?[^\s\"',;]{6,}",
+    "secret": r"(?:(?<=(?i:password))|(?<=(?i:token))|(?<=(?i:secret))|(?<=(?i:api[_-]key)))"
+              r"[\"']?\s?[=:]\s?[\"']?[^\s\"',;]{6,}",
+    "bearer": r"(?<=\b(?i:bearer) )[\w.~+/-]{12,}=*",
+    "ip6": r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
              r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": rf"(?<=\b)(?:{TITLES})\.? [^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?",
+    "name": rf"(?:\b(?:{TITLES})\.? |{INTRODUCTIONS}){CAPITALISED}(?: {CAPITALISED})?|\b(?:{GIVEN}) {CAPITALISED}",
 }
 #: What stands before the names of a person; later mentions have none.
 TITLE = re.compile(rf"(?:(?:{TITLES})\.? )?")
 FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in ENTITIES.items()))
 #: Every entity has one of these, and finding them is quick.
-HINT = re.compile(rf"@|\d[\d .()-]{{6}}|AKIA|(?i:password|token|secret|api_key)|\b(?:{TITLES})\b")
+HINT = re.compile(rf"@|\d[\d .()-]{{6}}|AKIA|(?i:password|token|secret|api[_-]key|bearer )|\b(?:{TITLES})\b"
+                  rf"|:[0-9A-Fa-f]{{0,4}}:|{INTRODUCTIONS}|\b(?:{GIVEN}) {CAPITALISED}")
 
 
 class Permutation:
@@ -170,7 +181,7 @@ def email(key: bytes, text: str) -> str:
 
 
 def secret(key: bytes, text: str) -> str:
-    start = re.match(r"\s?[=:]\s?[\"']?", text).end()
+    start = re.match(r"[\"']?\s?[=:]\s?[\"']?", text).end()
     value = text[start:]
     in_hex = next((h for h in ("0123456789abcdef", "0123456789ABCDEF") if {*value} <= {*h}), None)
     return text[:start] + spelled(key, value, (lambda i, c: in_hex) if in_hex else any_letter)
@@ -183,14 +194,25 @@ def name(key: bytes, text: str) -> str:
     out = []
     for part in parts:
         known = next((names for names in GIVEN_NAMES if part in names), None)
-        out.append(known[permuted(key, [known.index(part)], [len(known)])[0]] if known else
-                   spelled(key, part, name_letter))
+        if known:
+            part = known[permuted(key, [known.index(part)], [len(known)])[0]]
+        else:
+            # The permutation is a single cycle, so leaving out the listed names keeps all others distinct.
+            part = spelled(key, part, name_letter)
+            while any(part in names for names in GIVEN_NAMES):
+                part = spelled(key, part, name_letter)
+        out.append(part)
     return title + " ".join(out)
 
 
+def hexadecimal(_: int, c: str) -> str:
+    return next((a for a in ("0123456789abcdef", "0123456789ABCDEF") if c in a), "")
+
+
 REPLACE = {"email": email, "access_key": lambda k, t: t[:4] + spelled(k, t[4:], lambda i, c: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
                                                                    if re.fullmatch("[A-Z2-7]+", t[4:]) else any_letter(i, c)),
            "secret": secret, "ip": address, "card": card, "phone": phone, "name": name,
+           "bearer": lambda k, t: spelled(k, t, any_letter), "ip6": lambda k, t: spelled(k, t, hexadecimal),
            "social": lambda k, t: spelled(k, t, any_letter)}
 
 
@@ -203,7 +225,7 @@ def found(text: str | None) -> Iterator[tuple[str, str, int, int]]:
     """(kind, value, start, end) of each entity, from left to right."""
     if text and HINT.search(text):
         for m in FIND.finditer(text):
-            if m.lastgroup != "ip" or valid_address(m.group()):
+            if not m.lastgroup.startswith("ip") or valid_address(m.group()):
                 yield m.lastgroup, m.group(), *m.span()
 
 
@@ -218,8 +240,10 @@ def mentions(text: str, hits: list[tuple[str, str, int, int]]) -> Iterator[tuple
 
 
 def valid_address(text: str) -> bool:
+    if ":" in text and len(re.findall("[0-9A-Fa-f]+", text)) < 3:
+        return False  # two colons in code, for instance
     try:
-        return bool(ipaddress.IPv4Address(text))
+        return bool(ipaddress.ip_address(text))
     except ValueError:
         return False
 
@@ -247,14 +271,23 @@ def entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     return docs.select(F.explode(find("text")).alias("e")).select("e.*").distinct()
 
 
+def shared_surrogates(found_entities: DataFrame) -> DataFrame:
+    """(kind, surrogate) of two or more entities: none, by construction."""
+    return found_entities.groupBy("kind", "surrogate").count().filter("count > 1").select("kind", "surrogate")
+
+
 def collisions(found_entities: DataFrame) -> DataFrame:
     """Surrogates that two entities share, or that are themselves an entity of the texts."""
     e = found_entities
-    shared = e.groupBy("kind", "surrogate").count().filter("count > 1").select("kind", "surrogate")
+    shared = shared_surrogates(e)
     real = e.select("kind", "surrogate").join(e.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"])
     return shared.union(real).distinct()
 
 
 def replace_personal_data(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Every document with its whole text, entities replaced."""
-    return with_surrogates(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    """Every document with its whole text, entities replaced; fails if two entities would share a surrogate."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    shared = shared_surrogates(entities(docs, key)).limit(5).collect()
+    if shared:
+        raise ValueError(f"surrogates stand for more than one entity, such as one of kind {shared[0]['kind']}")
+    return with_surrogates(docs, key)
