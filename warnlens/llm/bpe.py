@@ -17,23 +17,25 @@ import json
 import mmap
 import os
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warnlens.llm.common import per_batch, ship_file, table, texts, words
+from warnlens.llm.common import per_batch, ship_file, table
 
 #: A word is frequent if it is at least this share of the corpus' words, so a lexicon has at most 500,000.
 FREQUENT_SHARE = 2e-6
 #: Words that one Python worker remembers before those not met again lately are forgotten; twice as many at most.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+#: Bytes of text encoded together.
+BYTES = 8 << 20
 WORD_BPE = "word_bpe_49k.json"
 
 
@@ -63,6 +65,7 @@ class Vocabulary:
         self.joined = [self.ids[a + b] for a, b in model["merges"]]
         split = next(p["pattern"]["Regex"] for p in rules["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_pieces = regex.compile(split).findall
+        self.merged: dict[bytes, tuple[int, ...]] = {}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
 
     def pieces(self, word: bytes) -> Iterator[bytes | int]:
@@ -78,7 +81,19 @@ class Vocabulary:
 
     def encode(self, word: bytes) -> tuple[int, ...]:
         """Token ids of a blank-free word."""
-        return tuple(chain.from_iterable([p] if isinstance(p, int) else self.merge(p) for p in self.pieces(word)))
+        ids: list[int] = []
+        for piece in self.pieces(word):
+            if isinstance(piece, int):
+                ids.append(piece)
+                continue
+            # Many words differ only in capitals and in the punctuation around a piece.
+            found = self.merged.get(piece)
+            if found is None:
+                if len(self.merged) >= REMEMBERED_WORDS:
+                    self.merged.clear()
+                found = self.merged[piece] = self.merge(piece)
+            ids += found
+        return tuple(ids)
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of a piece: join the pair of lowest rank, leftmost first, until none can be joined."""
@@ -197,11 +212,36 @@ class Encoder(dict):
         self[word] = out
         return out
 
-    def encode(self, text: bytes) -> tuple[bytes, bytes]:
-        """The same for a whole text; the vocabulary names no other way of decoding than joining tokens by a space."""
-        found = list(map(self.__getitem__, words(text)))
+    def encode(self, text: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The same for whole texts; the vocabulary names no other way of decoding than joining tokens by a space.
+
+        Each distinct word is looked up once for all texts given together.
+        """
+        words, ends = split_words(text)
+        numbered = words.dictionary_encode()
+        place = numbered.indices.to_numpy()
+        found = [self[w] for w in numbered.dictionary.cast(pa.binary()).to_pylist()]
         # A word of which nothing is left has no part in the result.
-        return tuple(b" ".join(filter(None, part)) for part in zip(*found)) if found else (b"", b"")
+        left = np.array([bool(f[0]) for f in found], bool)[place]
+        ends = np.concatenate([[0], np.cumsum(left)])[ends].astype(np.int32)
+        return tuple(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pa.array(part, pa.binary()).take(
+            pa.array(place[left]))), b" ") for part in (list(zip(*found)) or ([], [])))
+
+
+def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs of characters other than space and 0x09-0x0D, and where each text's begin; empty ones at the edges stay."""
+    parts = pc.ascii_split_whitespace(pc.fill_null(text, ""))
+    return parts.flatten(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+
+
+def by_size(text: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about BYTES, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(text):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BYTES, "right")))
+        yield text.slice(at, end - at)
+        at = end
 
 
 def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes]:
@@ -212,11 +252,13 @@ def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = Counter(chain.from_iterable(map(words, texts(batch))))
-        total = sum(counts.values())
-        often = {w: n for w, n in counts.items() if n >= share * total}
-        return pa.record_batch([pa.array([b"", *often], pa.binary()), pa.array([total, *often.values()], pa.int64())],
-                               ["word", "n"])
+        counts = pa.concat_arrays([split_words(t)[0] for t in by_size(batch.column("text"))]).value_counts()
+        word, n = counts.field(0).cast(pa.binary()), counts.field(1)
+        word, n = (x.filter(pc.greater(pc.binary_length(word), 0)) for x in (word, n))
+        total = pc.sum(n).as_py() or 0
+        often = pc.greater_equal(n, share * total)
+        return pa.record_batch([pa.concat_arrays([pa.array([b""]), word.filter(often)]),
+                                pa.concat_arrays([pa.array([total], pa.int64()), n.filter(often)])], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(per_batch(count), "word binary, n long").groupBy("word").agg(
         F.sum("n").alias("n"))
@@ -249,13 +291,13 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, share: float = FREQU
             _encoders[lexicon_file] = Encoder(Vocabulary(shared.value), Lexicon(SparkFiles.get(lexicon_file)))
         encoder = _encoders[lexicon_file]
         counts, ids_sha, decoded_sha, every = [], [], [], []
-        for text in texts(batch):
-            ids, decoded = encoder.encode(text)
-            counts.append(ids.count(b" ") + 1 if ids else 0)
-            ids_sha.append(hashlib.sha256(ids).hexdigest())
-            decoded_sha.append(hashlib.sha256(decoded).hexdigest())
-            if with_ids:
-                every.append(np.fromstring(ids, np.int32, sep=" "))
+        for some in by_size(batch.column("text")):
+            for ids, decoded in zip(*map(pa.Array.to_pylist, encoder.encode(some)), strict=True):
+                counts.append(ids.count(b" ") + 1 if ids else 0)
+                ids_sha.append(hashlib.sha256(ids).hexdigest())
+                decoded_sha.append(hashlib.sha256(decoded).hexdigest())
+                if with_ids:
+                    every.append(np.fromstring(ids, np.int32, sep=" "))
         columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()),
                    "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(decoded_sha, pa.string())}
         if with_ids:

@@ -66,9 +66,11 @@ ENTITIES = {
 #: What stands before the names of a person; later mentions have none.
 TITLE = re.compile(rf"(?:(?:{TITLES})\.? )?")
 FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in ENTITIES.items()))
-#: Every entity has one of these, and finding them is quick.
-HINT = re.compile(rf"@|\d[\d .()-]{{6}}|AKIA|(?i:password|token|secret|api[_-]key|bearer )|\b(?:{TITLES})\b"
-                  rf"|:[0-9A-Fa-f]{{0,4}}:|{INTRODUCTIONS}|\b(?:{GIVEN}) {CAPITALISED}")
+#: Every entity has one of these, and finding them is quick: strings first, then short patterns.
+SIGNS = ["@", "AKIA", "y name is ", "ch heiße ", "e m'appelle ", "e llamo ", "еня зовут "]
+SECRET_SIGNS = ["password", "token", "secret", "api_key", "api-key", "bearer "]
+TITLE_SIGN = re.compile(rf"\b(?:{TITLES})\b")
+NUMBER_SIGN = re.compile(r"\d[\d .()-]{6}|:[0-9A-Fa-f]{0,4}:")
 
 
 class Permutation:
@@ -221,9 +223,20 @@ def surrogate(key: str, kind: str, value: str) -> str:
     return REPLACE[kind](blake2b(f"{kind}:{key}".encode()).digest(), value)
 
 
+def hinted(text: str) -> bool:
+    """Whether the text may hold an entity."""
+    if any(sign in text for sign in SIGNS) or NUMBER_SIGN.search(text):
+        return True
+    lower = text.lower()
+    if any(sign in lower for sign in SECRET_SIGNS):
+        return True
+    return any(f"{name} " in text for names in GIVEN_NAMES for name in names) or any(
+        title in text for title in TITLES.split("|")) and bool(TITLE_SIGN.search(text))
+
+
 def found(text: str | None) -> Iterator[tuple[str, str, int, int]]:
     """(kind, value, start, end) of each entity, from left to right."""
-    if text and HINT.search(text):
+    if text and hinted(text):
         for m in FIND.finditer(text):
             if not m.lastgroup.startswith("ip") or valid_address(m.group()):
                 yield m.lastgroup, m.group(), *m.span()
