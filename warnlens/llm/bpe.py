@@ -33,9 +33,11 @@ from warnlens.llm.common import per_batch, ship_file, table
 #: A word is frequent if it is at least this share of the corpus' words, so a lexicon has at most 500,000.
 FREQUENT_SHARE = 2e-6
 #: Words that one Python worker remembers before those not met again lately are forgotten; twice as many at most.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Pieces of words whose ids it remembers besides.
+REMEMBERED_PIECES = 100_000
 #: Bytes of text encoded together.
-BYTES = 8 << 20
+BYTES = 4 << 20
 WORD_BPE = "word_bpe_49k.json"
 
 
@@ -89,7 +91,7 @@ class Vocabulary:
             # Many words differ only in capitals and in the punctuation around a piece.
             found = self.merged.get(piece)
             if found is None:
-                if len(self.merged) >= REMEMBERED_WORDS:
+                if len(self.merged) >= REMEMBERED_PIECES:
                     self.merged.clear()
                 found = self.merged[piece] = self.merge(piece)
             ids += found
