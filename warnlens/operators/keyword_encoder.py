@@ -11,12 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnlens.functions.text import word_tokens
-from warnlens.operators.projection import TextProjection, project
-from warnlens.operators.vocabulary import term_arrays
+from warnlens.functions.vectors import unit
+from warnlens.operators.projection import TextProjection
+from warnlens.operators.vocabulary import exploded, term_arrays
 from warnlens.sources.bundle import Bundle
 
 
@@ -55,5 +58,8 @@ class KeywordEncoder:
         """
         kept = F.filter(word_tokens(F.col(text_col)), lambda w: w.isin(self.words))
         terms = term_arrays(texts.select(key, kept.alias("tokens")))
-        hits = terms.select(key, F.explode("terms").alias("term"), F.lit(1.0).alias("weight"))
-        return project(hits, self.projection, texts, key).withColumnRenamed("vector", "embedding")
+        vectors = self.projection.axes.select("term", array_to_vector("axis").alias("_v"))
+        summed = exploded(terms, F.col("terms"), "term", key).join(vectors, "term").groupBy(key).agg(
+            Summarizer.sum(F.col("_v")).alias("_s")).select(key, unit(vector_to_array("_s")).alias("_u"))
+        return texts.select(key).join(summed, key, "left").select(
+            key, F.coalesce("_u", F.array_repeat(F.lit(0.0), self.projection.k)).alias("embedding"))
