@@ -2,8 +2,10 @@
 
 Under the Bradley-Terry model the better document of a pair wins with
 probability sigmoid(score difference), so the scores are learned by logistic
-loss on feature differences between a good and a bad document.  The threshold
-is the quantile of the training scores that matches the share of bad documents.
+loss on feature differences between a good and a bad document.  Every labelled
+document meets all of the other kind in its group, so the pairs grow with the
+documents and not with their square.  The threshold is the quantile of all
+training scores that matches the share of bad documents.
 
 Defined results: a null text is scored as an empty one; without both kinds of
 labels every text gets 0.5; a document whose labels disagree isn't learned from.
@@ -11,20 +13,25 @@ labels every text gets 0.5; a document whose labels disagree isn't learned from.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from warnlens.llm.common import table
+from warnlens.functions.vectors import dot
+from warnlens.llm.common import stage, table
 from warnlens.llm.language_model import fold
 
-#: Labelled documents that a model is fitted on at most, chosen by a hash of their key.
-SAMPLE = 20_000
-PAIRS = 100_000
+#: Documents of the more frequent kind in a group whose good and bad documents are all compared.
+RIVALS = 64
+#: Parts of each kind that are numbered side by side.
+BUCKETS = 64
 THRESHOLD = 0.3
 HELD_OUT_FOLDS = 5
 PENALTY = 1e-3
@@ -67,36 +74,71 @@ class QualityModel:
         return pd.Series(1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30))))
 
 
-def learn(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, seed: int = 7) -> QualityModel:
-    """Fit the weights by Newton's method on random pairs of a good and a bad document."""
-    if not len(good) or not len(bad):
+def rival_groups(rows: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """(good, bad): the features of all documents in groups of both kinds.
+
+    Each kind is numbered by a hash of its keys and dealt round the groups.  If there
+    are fewer documents of a kind than groups, each of them joins several.
+    """
+    groups = -(-max(n_good, n_bad) // RIVALS)
+    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)))
+    sizes = bucketed.groupBy("quality", "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("quality").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("quality", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    order = Window.partitionBy("quality", "bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
+    place = F.col("start") + F.row_number().over(order) - 1
+    size = F.when(F.col("quality") == 1, n_good).otherwise(n_bad).cast("long")
+    own = F.when(size < groups, F.sequence("place", F.lit(groups - 1).cast("long"), size)).otherwise(F.array(F.col("place") % groups))
+    dealt = bucketed.join(F.broadcast(starts), ["quality", "bucket"]).withColumn("place", place)
+    return dealt.select("quality", "x", F.explode(own).alias("group")).groupBy("group").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("quality") == kind, F.col("x")))).alias(name)
+        for name, kind in (("good", 1), ("bad", 0))]).select("good", "bad")
+
+
+def slopes(groups: DataFrame, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean slope and curvature of the log-likelihood over all pairs of a good and a bad document of one group."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, slope, curve = 0, np.zeros(len(w)), np.zeros((len(w), len(w)))
+        for batch in batches:
+            for good, bad in zip(batch.column("good").to_pylist(), batch.column("bad").to_pylist(), strict=True):
+                good, bad = np.array(good), np.array(bad)
+                lost = 1 / (1 + np.exp(np.clip((good @ w)[:, None] - bad @ w, -30, 30)))
+                weight = lost * (1 - lost)
+                pairs += lost.size
+                slope += lost.sum(axis=1) @ good - lost.sum(axis=0) @ bad
+                mixed = good.T @ weight @ bad
+                curve += (good.T * weight.sum(axis=1)) @ good + (bad.T * weight.sum(axis=0)) @ bad - mixed - mixed.T
+        yield pa.record_batch([pa.array([[float(pairs), *slope, *curve.ravel()]])], ["sums"])
+
+    total = np.sum([r.sums for r in groups.mapInArrow(add_up, "sums array<double>").collect()], axis=0)
+    return total[1:len(w) + 1] / total[0], total[len(w) + 1:].reshape(len(w), -1) / total[0]
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all labelled documents by Newton's method; ``labels`` has doc_id and quality (1 good, 0 bad)."""
+    agreed = (labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
+                    .agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
+                    .filter("quality = most").select("doc_id", "quality"))
+    measure = F.pandas_udf(lambda t: pd.Series([features(x) for x in t]), "array<double>")
+    rows = stage(docs.select("doc_id", "text").join(agreed, "doc_id").select("doc_id", "quality", measure("text").alias("x")),
+                 "quality_features")
+    n = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+    if len(n) < 2:
         return QualityModel(np.zeros(1), 0.0)
-    draw = np.random.default_rng(seed)
-    x = good[draw.integers(0, len(good), pairs)] - bad[draw.integers(0, len(bad), pairs)]
-    w = np.zeros(x.shape[1])
+    groups = stage(rival_groups(rows, n[1], n[0]), "quality_groups")
+    w = np.zeros(len(features("")))
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ lost / pairs - PENALTY * w
-        curve = (x.T * (lost * (1 - lost))) @ x / pairs + PENALTY * np.eye(len(w))
-        step = np.linalg.solve(curve, slope)
+        slope, curve = slopes(groups, w)
+        step = np.linalg.solve(curve + PENALTY * np.eye(len(w)), slope - PENALTY * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    scores = np.concatenate([good, bad]) @ w
-    return QualityModel(w, float(np.quantile(scores, len(bad) / len(scores), method="midpoint")))
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Learn from at most ``sample`` labelled documents; ``labels`` has doc_id and quality (1 good, 0 bad)."""
-    agreed = (labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-                    .agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
-                    .filter("quality = most").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    measure = F.pandas_udf(lambda t: pd.Series([features(x) for x in t]), "array<double>")
-    # The sample is small by its limit, so it goes to the texts and not they to it.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(agreed), "doc_id")
-                .select("quality", measure("text").alias("x")).toPandas())
-    x = np.array(rows["x"].tolist() or np.zeros((0, 1)))
-    return learn(x[rows["quality"] == 1], x[rows["quality"] == 0])
+    # The quantile lies between two neighbours in the order of all scores.
+    at = (n[0] + n[1] - 1) * n[0] / (n[0] + n[1])
+    ordered = rows.select(dot(F.col("x"), F.lit(w.tolist())).alias("s")).orderBy("s").rdd.zipWithIndex()
+    ends = ordered.filter(lambda r: r[1] in (math.floor(at), math.ceil(at))).map(lambda r: r[0].s).collect()
+    return QualityModel(w, float(np.mean(ends)))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
