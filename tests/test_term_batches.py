@@ -1,10 +1,14 @@
 """Terms counted by the batch are those of the single comments."""
 
+import math
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from warnlens.operators import keywords as kw
 from warnlens.operators import vocabulary as voc
-from warnlens.operators.term_batches import TermMaker, term_counts, topic_term_counts
+from warnlens.operators.term_batches import TermMaker, term_counts, term_weights, topic_term_counts
 
 # Made up for the test: odd white space, symbols, digits, other scripts and special capitals.
 TEXTS = ["Debt rises; debt-service rises again", "the cash\tflow\nof the cash\r\nflow", None, "", "!?", "é é", "İstanbul K9 Kelvin",
@@ -43,3 +47,15 @@ def test_a_batch_hands_on_each_term_once(spark):
     counted = term_counts(texts, TermMaker((), cleaned=True))
     assert rows(counted) == [("debt rises", 1000, 1000), ("debt", 1000, 1000), ("rises", 1000, 1000)]
     assert term_counts(texts.limit(0), TermMaker((), cleaned=True)).count() == 0
+
+
+def test_weights_by_term_need_no_shuffle(spark):
+    # Comments made up for the test.
+    comments = spark.createDataFrame([(7, "cash cash short"), (8, "short"), (9, None), (10, "unknown words")],
+                                     "comment_id long, warning_signal_comment string")
+    vocabulary = pa.table({"term": ["cash", "short"], "df": [1, 2]})
+    weights = term_weights(comments, TermMaker((), cleaned=False), vocabulary, 4)
+    assert "Exchange" not in weights._jdf.queryExecution().executedPlan().toString()
+    cash, short = (1 + math.log(2)) * (math.log(5 / 2) + 1), math.log(5 / 3) + 1
+    got = {(r.comment_id, r.term): r.weight for r in weights.collect()}
+    assert got == pytest.approx({(7, "cash"): cash / math.hypot(cash, short), (7, "short"): short / math.hypot(cash, short), (8, "short"): 1.0})
