@@ -121,8 +121,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                     .agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
                     .filter("quality = most").select("doc_id", "quality"))
     measure = F.pandas_udf(lambda t: pd.Series([features(x) for x in t]), "array<double>")
-    rows = stage(docs.select("doc_id", "text").join(agreed, "doc_id").select("doc_id", "quality", measure("text").alias("x")),
-                 "quality_features")
+    # Measured where the texts are read, so that the join moves ten numbers of a document and not its text.
+    measured = docs.filter("doc_id IS NOT NULL").select("doc_id", measure("text").alias("x"))
+    rows = stage(measured.join(agreed, "doc_id").select("doc_id", "quality", "x"), "quality_features")
     n = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
     if len(n) < 2:
         return QualityModel(np.zeros(1), 0.0)
