@@ -38,6 +38,9 @@ def test_a_bundle_aligned_with_itself_keeps_its_ids(spark, sf001, tmp_path):
     assert dict(zip(saved.topic_ids, saved.centroids)) == {stable[t]: c for t, c in zip(new.topic_ids, new.centroids)}
 
 
+BACKTEST_ROWS = "comment_date date, logged_at timestamp, topic_id int, sentiment string, migration string"
+
+
 def plain_backtest(rows):
     out = {}
     for month in sorted({r[0].replace(day=1) for r in rows}):
@@ -63,7 +66,7 @@ def test_backtest_equals_a_loop_over_months(spark):
         rows.append((day, logged, pick.randint(0, 5), pick.choice(["negative", "neutral", "positive"]),
                      pick.choice(["Downgrade", "Upgrade", "No Change"])))
     rows += [(date(2026, 1, 5), datetime(2026, 1, 1), 99, "neutral", "Downgrade")]
-    df = spark.createDataFrame(rows, "comment_date date, logged_at timestamp, topic_id int, sentiment string, migration string")
+    df = spark.createDataFrame(rows, BACKTEST_ROWS)
     got = {r["month"]: tuple(r)[1:] for r in backtest_downgrades(df).collect()}
     want = plain_backtest(rows)
     assert got.keys() == want.keys() and date(2024, 1, 1) not in got
@@ -71,6 +74,28 @@ def test_backtest_equals_a_loop_over_months(spark):
         assert got[month] == pytest.approx(want[month], abs=5.1e-5), month
 
 
+def test_backtest_reads_its_rows_once(spark):
+    df = spark.createDataFrame([(date(2024, 1, 5), datetime(2024, 1, 5), 1, "neutral", "Downgrade")], BACKTEST_ROWS)
+    assert backtest_downgrades(df)._jdf.queryExecution().executedPlan().toString().count("ExistingRDD") == 1
+
+
+def test_backtest_of_incomplete_and_repeated_rows(spark):
+    jan, feb, mar = datetime(2024, 1, 9), datetime(2024, 2, 9), datetime(2024, 3, 9)
+    known = [(jan, jan, 1, "neutral", "Downgrade"), (jan, jan, 1, "neutral", "Downgrade"), (jan, None, 2, "neutral", "Upgrade"),
+             (None, jan, 1, "negative", "Upgrade"), (jan, jan, None, "neutral", None)]
+    asked = [(feb, mar, 1, "neutral", "Downgrade"), (feb, mar, 1, "positive", None), (feb, mar, 3, "neutral", "Upgrade"),
+             (feb, mar, None, "neutral", "Downgrade"), (feb, mar, 1, None, "Downgrade")]
+    df = spark.createDataFrame([(w and w.date(), *rest) for w, *rest in known + asked], BACKTEST_ROWS)
+    # Rows without a topic or sentiment are known but get no forecast; rows without a logging time are known from the start.
+    forecasts, outcomes = [1, 2 / 3, 2 / 5], [1, 0, 0]
+    got = {r["month"]: tuple(r)[1:] for r in backtest_downgrades(df).collect()}
+    assert got[date(2024, 2, 1)] == pytest.approx((
+        3, sum(forecasts) / 3, 1 / 3, sum((p - o) ** 2 for p, o in zip(forecasts, outcomes)) / 3,
+        sum((2 / 5 - o) ** 2 for o in outcomes) / 3), abs=5.1e-5)
+    assert got[date(2024, 1, 1)] == (3, 0.0, 0.6667, 0.6667, 0.6667)
+    assert backtest_downgrades(df.limit(0)).count() == 0
+
+
 def test_transitions(spark):
     rows = [("a", date(2023, 5, 1), 3), ("a", date(2023, 12, 31), 4), ("a", date(2025, 1, 1), 9), ("b", date(2023, 2, 1), 4),
             ("b", date(2024, 6, 1), 6), ("c", date(2024, 3, 1), 5), ("c", None, 1), ("d", date(2023, 1, 1), None)]

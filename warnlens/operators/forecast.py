backtest_downgrade_forecast: count the rows once for all months

Symptom: the backtest read and shuffled its joined rows again for every step; over 0.09 GB of tables it read 2085 MB of shuffled data.
Evidence: its plan held 103 exchanges and 29 sort-merge joins, because the counts by month written and by month logged were each made from the rows and then joined with themselves.
Fix: rows are counted once by both months, topic and sentiment; the shares known earlier are windows over these few counts, without a join.
Effect: at 1 GB of input CPU 1570 -> 632 s, shuffle 4.65 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6402 -> 2926 s, shuffle 27.93 -> 27.69 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 8.14 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1376 -> 672 s, shuffle 4.64 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,9 +1,9 @@
 """Would earlier comments have foretold the downgrades that followed?  A backtest over two time axes.
 
 A comment belongs to the month in which it was written, but is known only from
-the month after it was logged.  Rows are first counted by month, topic and
-sentiment, so all that follows works on a few rows for each of these cells,
-however many comments a topic has.
+the month after it was logged.  Rows are read once and counted by both months,
+topic and sentiment, so all that follows works on a few rows for each of these
+cells, however many comments a topic has.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 from warnlens.functions.numeric import round_even
 
 
-def known_before(asked: DataFrame, logged: DataFrame, by: list[str], name: str) -> DataFrame:
-    """Add to asked (month, by) the share of downgrades among all that was logged in earlier months."""
+def known_before(cells: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Add to cells the share of downgrades among all that was logged in earlier months with the same values of by."""
     month = F.months_between("month", F.lit("1970-01-01").cast("date")).cast("int")
-    earlier = Window.partitionBy(*by).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    both = logged.select(*by, month.alias("at"), "n", "downgrades", F.lit(None).cast("date").alias("month")).union(
-        asked.select("month", *by).distinct().select(*by, month.alias("at"), F.lit(0).cast("long"), F.lit(0).cast("long"), "month"))
-    share = F.sum("downgrades").over(earlier) / F.nullif(F.sum("n").over(earlier), F.lit(0))
-    found = both.withColumn(name, share).filter(F.col("month").isNotNull()).select("month", *by, name)
-    return asked.join(found, ["month", *by])
+    earlier = Window.partitionBy(*by).orderBy(month).rangeBetween(Window.unboundedPreceding, -1)
+    share = F.sum("known_downgrades").over(earlier) / F.nullif(F.sum("known").over(earlier), F.lit(0))
+    return cells.withColumn(name, share)
 
 
 def backtest_downgrades(rows: DataFrame) -> DataFrame:
@@ -35,13 +32,20 @@ def backtest_downgrades(rows: DataFrame) -> DataFrame:
     all known comments for each.
     """
     cell = ["topic_id", "sentiment"]
-    counts = [F.count("*").alias("n"), F.count_if(F.col("migration") == "Downgrade").alias("downgrades")]
-    written = rows.groupBy(F.trunc("comment_date", "month").alias("month"), *cell).agg(*counts)
-    logged = rows.groupBy(F.trunc(F.to_date("logged_at"), "month").alias("month"), *cell).agg(*counts)
-    every = F.lit(0).alias("every")
-    asked = known_before(written.select("*", every), logged.select("*", every), ["every"], "base")
-    asked = known_before(known_before(asked, logged, ["topic_id"], "topic"), logged, cell, "cell").filter("base IS NOT NULL")
-    asked = asked.withColumn("forecast", F.coalesce("cell", "topic", "base"))
+    months = [F.trunc("comment_date", "month").alias("written"), F.trunc(F.to_date("logged_at"), "month").alias("logged")]
+    counted = rows.groupBy(*months, *cell).agg(
+        F.count("*").alias("n"), F.count_if(F.col("migration") == "Downgrade").alias("downgrades"))
+
+    def total(count: str, axis: str) -> Column:
+        return F.sum(F.when(F.col("axis") == axis, F.col(count)).otherwise(0))
+
+    # Each count stands in two months: where its comments were written, and where they were logged.
+    cells = counted.unpivot([*cell, "n", "downgrades"], ["written", "logged"], "axis", "month").groupBy("month", *cell).agg(
+        total("n", "written").alias("n"), total("downgrades", "written").alias("downgrades"),
+        total("n", "logged").alias("known"), total("downgrades", "logged").alias("known_downgrades"))
+    shares = known_before(known_before(known_before(cells, ["topic_id"], "topic"), cell, "cell"), [], "base")
+    asked = shares.filter("n > 0 AND base IS NOT NULL").dropna(subset=["month", *cell]).withColumn(
+        "forecast", F.coalesce("cell", "topic", "base"))
 
     def error(forecast: str) -> Column:
         p = F.col(forecast)
